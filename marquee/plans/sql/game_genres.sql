@@ -1,0 +1,8 @@
+WITH @latest@,
+elements AS (SELECT snapshot_date, game_id, unnest(json_extract(genres_json, '$[*]')) AS e FROM latest)
+SELECT snapshot_date, game_id,
+    TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) AS genre_id,
+    nullif(json_extract_string(e, '$.slug'), '') AS genre_slug,
+    nullif(json_extract_string(e, '$.name'), '') AS genre_name
+FROM elements
+WHERE nullif(json_extract_string(e, '$.name'), '') IS NOT NULL

@@ -1,0 +1,9 @@
+WITH @latest@,
+elements AS (SELECT snapshot_date, game_id, unnest(json_extract(platforms_json, '$[*]')) AS e FROM latest)
+SELECT snapshot_date, game_id,
+    TRY_CAST(json_extract_string(e, '$.platform.id') AS BIGINT) AS platform_id,
+    nullif(json_extract_string(e, '$.platform.slug'), '') AS platform_slug,
+    nullif(json_extract_string(e, '$.platform.name'), '') AS platform_name,
+    TRY_CAST(nullif(json_extract_string(e, '$.released_at'), '') AS DATE) AS platform_released_at
+FROM elements
+WHERE nullif(json_extract_string(e, '$.platform.name'), '') IS NOT NULL

@@ -1,0 +1,8 @@
+WITH @latest@,
+elements AS (SELECT snapshot_date, game_id, unnest(json_extract(stores_json, '$[*]')) AS e FROM latest)
+SELECT snapshot_date, game_id,
+    TRY_CAST(json_extract_string(e, '$.store.id') AS BIGINT) AS store_id,
+    nullif(json_extract_string(e, '$.store.slug'), '') AS store_slug,
+    nullif(json_extract_string(e, '$.store.name'), '') AS store_name
+FROM elements
+WHERE nullif(json_extract_string(e, '$.store.name'), '') IS NOT NULL

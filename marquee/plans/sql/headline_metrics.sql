@@ -1,0 +1,17 @@
+WITH @latest_calendar@,
+@top_titles@,
+counts AS (SELECT CAST(count(*) AS BIGINT) AS total_titles,
+    CAST(count(*) FILTER (WHERE release_bucket = 'recent' AND days_from_snapshot BETWEEN -30 AND 0) AS BIGINT) AS last_30_days,
+    CAST(count(*) FILTER (WHERE release_bucket = 'recent' AND days_from_snapshot BETWEEN -90 AND 0) AS BIGINT) AS last_90_days,
+    CAST(count(*) FILTER (WHERE release_bucket = 'upcoming' AND days_from_snapshot BETWEEN 1 AND 30) AS BIGINT) AS next_30_days,
+    CAST(count(*) FILTER (WHERE release_bucket = 'upcoming' AND days_from_snapshot BETWEEN 1 AND 90) AS BIGINT) AS next_90_days,
+    CAST(count(*) FILTER (WHERE release_bucket = 'recent' AND days_from_snapshot BETWEEN -90 AND 0 AND rating > 0) AS BIGINT)
+        AS rated_last_90_days FROM calendar),
+b AS (SELECT * FROM top_titles WHERE title_group = 'recent_last_90_highest_rated' AND rank_in_group = 1),
+u AS (SELECT * FROM top_titles WHERE title_group = 'upcoming_next_90_most_added' AND rank_in_group = 1)
+SELECT counts.*,
+    CASE WHEN b.game_id IS NULL THEN 'n/a' ELSE b.game_name END AS best_recent_title,
+    CASE WHEN b.rating IS NULL THEN 'n/a' WHEN b.rating = floor(b.rating) THEN format('{:,}', CAST(b.rating AS BIGINT)) ELSE rtrim(rtrim(printf('%.2f', b.rating), '0'), '.') END AS best_recent_metric,
+    CASE WHEN u.game_id IS NULL THEN 'n/a' ELSE u.game_name END AS top_upcoming_title,
+    CASE WHEN u.added IS NULL THEN 'n/a' ELSE 'added ' || format('{:,}', u.added) END AS top_upcoming_metric
+FROM counts LEFT JOIN b ON true LEFT JOIN u ON true

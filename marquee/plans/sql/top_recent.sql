@@ -1,0 +1,3 @@
+WITH @latest_calendar@,
+@top_titles@
+SELECT * FROM top_titles WHERE title_group = 'recent_last_90_highest_rated'

@@ -1,0 +1,3 @@
+WITH @all_calendar@,
+@top_titles@
+SELECT * FROM top_titles

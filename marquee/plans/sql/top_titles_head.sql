@@ -1,0 +1,5 @@
+WITH @latest_calendar@,
+@top_titles@
+SELECT title_group, rank_in_group, game_name, released, days_from_snapshot, primary_platform, genre_names,
+    rating, metacritic, added
+FROM top_titles WHERE rank_in_group <= 5

@@ -1,0 +1,5 @@
+WITH @latest_calendar@,
+@top_titles@
+SELECT rank_in_group AS rank, game_name AS title, released AS release_date, days_from_snapshot AS days_until_release,
+    primary_platform AS platform, genre_names AS genres, added
+FROM top_titles WHERE title_group = 'upcoming_next_90_most_added' AND rank_in_group <= 5
