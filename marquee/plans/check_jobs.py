@@ -106,8 +106,12 @@ DECLARED_CHECKS = [
 
 
 def gate_relations(latest: DataFrame) -> dict[str, DataFrame]:
-    """The relations the gate reads, built from one date's raw snapshot rows."""
-    calendar = M.release_calendar(latest)
+    """The relations the gate reads, built from one date's raw snapshot rows.
+
+    The calendar feeds a dozen checks and the top titles; it is checkpointed
+    once so its JSON columns are parsed once.
+    """
+    calendar = M.release_calendar(latest).checkpoint(eager=True)
     return {
         "latest_snapshot": S.normalize_snapshot(latest),
         "release_cohorts": M.release_cohorts(latest),
@@ -151,7 +155,7 @@ def enforce_gate(results: DataFrame) -> list:
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gate's checks on the newest date's calendar, top titles and platform bridge."""
-    latest = S.latest_snapshot(tables.game_snapshots(spark, tables_dir))
+    latest = S.latest_snapshot(tables.game_snapshots(spark, tables_dir)).checkpoint(eager=True)
     return gate_results(gate_relations(latest))
 
 
@@ -164,7 +168,9 @@ def declared_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = tables.game_snapshots(spark, tables_dir)
     ledger = tables.load_runs(spark, tables_dir)
     runs = W.ingestion_runs(ledger)
-    latest = S.latest_snapshot(raw)
+    # Every base, intermediate and mart relation derives from the newest date;
+    # its rows are written once instead of being selected from the history per check.
+    latest = S.latest_snapshot(raw).checkpoint(eager=True)
     platforms = M.game_platforms(latest)
     genres = M.game_genres(latest)
     relations = gate_relations(latest)

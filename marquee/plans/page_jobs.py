@@ -29,7 +29,9 @@ class LandedFetch:
 
 def landed_fetch(pages: DataFrame, max_pages: int = P.MAX_PAGES) -> LandedFetch:
     """Apply the stop rules, parse reached records and decide each date's outcome."""
-    reached = P.bound_pages(pages, max_pages)
+    # Reached pages are page metadata (a few bytes per page) that three later
+    # steps read; checkpointing them parses the page envelopes once.
+    reached = P.bound_pages(pages, max_pages).checkpoint(eager=True)
     checked = P.with_record_checks(P.reached_records(pages, reached))
     outcomes = P.date_outcomes(pages, reached, checked)
     return LandedFetch(pages, reached, checked, outcomes)

@@ -29,6 +29,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Small inputs split by row group instead of landing in one task; the
+        # setting only matters when the input is smaller than the cluster's cores
+        # times this cost, so large scans keep their normal split size.
+        .config("spark.sql.files.openCostInBytes", str(1 << 20))
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
