@@ -173,11 +173,7 @@ def release_calendar(raw: DataFrame, url_prefix: str = DEFAULT_URL_PREFIX) -> Da
         V.release_month("released").alias("release_month"),
         V.release_bucket("snapshot_date", "released").alias("release_bucket"),
         V.day_offset("snapshot_date", "released").alias("days_from_snapshot"),
-        F.coalesce(F.try_element_at("_platforms", F.lit(1)), F.lit(UNKNOWN_PLATFORM)).alias(
-            "primary_platform"
-        ),
-        J.join_names(F.col("_platforms")).alias("platform_names"),
-        J.join_names(F.col("_genres")).alias("genre_names"),
+        *_name_list_columns(),
         "rating",
         "ratings_count",
         "metacritic",
@@ -187,6 +183,64 @@ def release_calendar(raw: DataFrame, url_prefix: str = DEFAULT_URL_PREFIX) -> Da
     )
 
 
+def _name_list_columns() -> list[F.Column]:
+    """``primary_platform``, ``platform_names`` and ``genre_names`` from the parsed name arrays."""
+    return [
+        F.coalesce(F.try_element_at("_platforms", F.lit(1)), F.lit(UNKNOWN_PLATFORM)).alias("primary_platform"),
+        J.join_names(F.col("_platforms")).alias("platform_names"),
+        J.join_names(F.col("_genres")).alias("genre_names"),
+    ]
+
+
+#: Columns of the ranking calendar besides the carried JSON text.
+RANKING_COLUMNS = [
+    "snapshot_date",
+    "game_id",
+    "game_name",
+    "source_url",
+    "released",
+    "release_bucket",
+    "days_from_snapshot",
+    "rating",
+    "metacritic",
+    "added",
+]
+
+
+def ranking_calendar(raw: DataFrame, url_prefix: str = DEFAULT_URL_PREFIX) -> DataFrame:
+    """The calendar columns rankings filter and order on, with the raw platform and genre JSON.
+
+    Rankings keep a few rows per date out of many; carrying the JSON text and
+    adding the name lists (:func:`with_name_lists`) after the cut parses the
+    JSON of the kept rows only.
+    """
+    return raw.select(
+        "snapshot_date",
+        "game_id",
+        F.col("name").alias("game_name"),
+        V.source_url("slug", url_prefix).alias("source_url"),
+        "released",
+        V.release_bucket("snapshot_date", "released").alias("release_bucket"),
+        V.day_offset("snapshot_date", "released").alias("days_from_snapshot"),
+        "rating",
+        "metacritic",
+        "added",
+        "platforms_json",
+        "genres_json",
+    )
+
+
+def with_name_lists(df: DataFrame) -> DataFrame:
+    """Replace ``platforms_json``/``genres_json`` by the calendar's three name-list columns."""
+    parsed = df.select(
+        "*",
+        J.platform_names("platforms_json").alias("_platforms"),
+        J.genre_names("genres_json").alias("_genres"),
+    )
+    keep = [c for c in df.columns if c not in ("platforms_json", "genres_json")]
+    return parsed.select(*keep, *_name_list_columns())
+
+
 def release_calendar_joined(
     cohorts: DataFrame, platforms_summary: DataFrame, genres_summary: DataFrame
 ) -> DataFrame:

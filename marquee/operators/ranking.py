@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import aggregates as A
+from marquee.operators import models as M
 
 
 @dataclass(frozen=True)
@@ -146,11 +147,20 @@ def upcoming_rank_key() -> Column:
 
 
 def _top_group(calendar: DataFrame, group: str, bucket: str, lo: int, hi: int, order, k: int) -> DataFrame:
+    """Rank one bucket's window per date and keep ``k`` rows.
+
+    ``calendar`` is a release calendar, or a ranking calendar carrying the
+    platform and genre JSON, whose name lists are then built for the kept
+    rows only.
+    """
     w = Window.partitionBy("snapshot_date").orderBy(*order)
     ranked = slice_release_window(calendar, bucket, lo, hi).withColumn(
         "rank_in_group", F.row_number().over(w)
     )
-    return ranked.where(F.col("rank_in_group") <= k).select(
+    kept = ranked.where(F.col("rank_in_group") <= k)
+    if "platforms_json" in kept.columns and "primary_platform" not in kept.columns:
+        kept = M.with_name_lists(kept)
+    return kept.select(
         F.lit(group).alias("title_group"),
         F.col("rank_in_group").cast("bigint").alias("rank_in_group"),
         *TOP_TITLE_COLUMNS[2:],

@@ -32,6 +32,10 @@ def _latest_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.release_calendar(_latest(spark, tables_dir), URL_PREFIX)
 
 
+def _latest_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.ranking_calendar(_latest(spark, tables_dir), URL_PREFIX)
+
+
 # -- snapshot selection and normalization ------------------------------------------------
 
 
@@ -95,24 +99,24 @@ def release_calendar_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_recent(_latest_calendar(spark, tables_dir))
+    return R.top_recent(_latest_ranking(spark, tables_dir))
 
 
 def top_upcoming(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_upcoming(_latest_calendar(spark, tables_dir))
+    return R.top_upcoming(_latest_ranking(spark, tables_dir))
 
 
 def top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_titles(_latest_calendar(spark, tables_dir))
+    return R.top_titles(_latest_ranking(spark, tables_dir))
 
 
 def top_titles_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both top-ten groups of every snapshot date in one job."""
-    return R.top_titles(M.release_calendar(tables.game_snapshots(spark, tables_dir), URL_PREFIX))
+    return R.top_titles(M.ranking_calendar(tables.game_snapshots(spark, tables_dir), URL_PREFIX))
 
 
 def top_titles_head(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_titles_head(R.top_titles(_latest_calendar(spark, tables_dir)))
+    return R.top_titles_head(R.top_titles(_latest_ranking(spark, tables_dir)))
 
 
 def slice_release_window(
@@ -157,11 +161,11 @@ def headline_metrics_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upcoming_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.upcoming_highlights(R.top_titles(_latest_calendar(spark, tables_dir)))
+    return D.upcoming_highlights(R.top_titles(_latest_ranking(spark, tables_dir)))
 
 
 def recent_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.recent_highlights(R.top_titles(_latest_calendar(spark, tables_dir)))
+    return D.recent_highlights(R.top_titles(_latest_ranking(spark, tables_dir)))
 
 
 def platform_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
