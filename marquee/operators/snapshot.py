@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import json as J
@@ -84,3 +84,54 @@ def normalize_snapshot(raw: DataFrame, url_prefix: str = DEFAULT_URL_PREFIX) ->
         esrb_rating_name("esrb_rating_json").alias("esrb_rating_name"),
         "background_image_url",
     )
+
+
+# -- changes between snapshots ---------------------------------------------------------------
+
+#: Kinds of release-date change between two consecutive snapshots of a title.
+MOVED_LATER = "later"
+MOVED_EARLIER = "earlier"
+BECAME_UNDATED = "undated"
+BECAME_DATED = "dated"
+
+
+def release_date_changes(raw: DataFrame) -> DataFrame:
+    """Every change of a title's release date between consecutive snapshot dates it appears in.
+
+    One row per (title, snapshot date) whose ``released`` differs from the
+    title's previous snapshot: ``days_moved`` is positive when the release
+    slipped later, negative when it moved earlier, null when the title lost
+    or gained a date.  Repeated copies of a (date, title) row are collapsed
+    first, map-side, so the per-title window sees one row per date.
+    """
+    per_date = raw.groupBy("game_id", "snapshot_date").agg(
+        F.first("released").alias("released"), F.first("name").alias("game_name")
+    )
+    by_title = Window.partitionBy("game_id").orderBy("snapshot_date")
+    paired = per_date.select(
+        "game_id",
+        "snapshot_date",
+        F.lag("snapshot_date").over(by_title).alias("previous_snapshot_date"),
+        "game_name",
+        F.lag("released").over(by_title).alias("previous_released"),
+        "released",
+    )
+    changed = paired.where(
+        F.col("previous_snapshot_date").isNotNull()
+        & ~F.col("released").eqNullSafe(F.col("previous_released"))
+    )
+    days = F.datediff("released", "previous_released").cast("bigint")
+    return changed.select(
+        "game_id",
+        "snapshot_date",
+        "previous_snapshot_date",
+        "game_name",
+        "previous_released",
+        "released",
+        days.alias("days_moved"),
+        F.when(F.col("released").isNull(), F.lit(BECAME_UNDATED))
+        .when(F.col("previous_released").isNull(), F.lit(BECAME_DATED))
+        .when(days > 0, F.lit(MOVED_LATER))
+        .otherwise(F.lit(MOVED_EARLIER))
+        .alias("change"),
+    )

@@ -328,3 +328,11 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.check_null_keys(_latest_calendar(spark, tables_dir))
+
+
+# -- history ---------------------------------------------------------------------------------
+
+
+def release_date_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release-date moves of every title between consecutive snapshots of the whole history."""
+    return S.release_date_changes(tables.game_snapshots(spark, tables_dir))
