@@ -56,6 +56,11 @@ def fetch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.fetch_stats(pages, P.bound_pages(pages))
 
 
+def fetch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed page sequence: pages landed and reached, records read and the reported count."""
+    return P.fetch_coverage(tables.catalog_pages(spark, tables_dir))
+
+
 def check_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed date: records reached, and whether the fetch is empty."""
     stats = fetch_stats(spark, tables_dir)

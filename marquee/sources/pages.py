@@ -124,7 +124,7 @@ def read_json_pages(pages: DataFrame) -> DataFrame:
 def page_metadata(pages: DataFrame) -> DataFrame:
     """Keys, arrival and envelope summary of each page, without its body."""
     return parse_envelope(pages).select(
-        "page_id", *PAGE, "fetched_at", "is_corrupt", "result_count", "has_next"
+        "page_id", *PAGE, "fetched_at", "is_corrupt", "result_count", "has_next", "count"
     )
 
 
@@ -139,7 +139,12 @@ def bound_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     Both windows share the ``(snapshot_date, shard_id, segment)`` partitioning,
     so the walk costs one shuffle of page metadata.
     """
-    meta = page_metadata(pages).where(F.col("page_number").between(1, max_pages))
+    return walk_pages(page_metadata(pages), max_pages)
+
+
+def walk_pages(meta: DataFrame, max_pages: int = MAX_PAGES, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The stop rules of :func:`bound_pages` over page metadata; ``extra`` columns are carried."""
+    meta = meta.where(F.col("page_number").between(1, max_pages))
     w = Window.partitionBy(*SEQUENCE).orderBy(
         F.col("page_number").asc(), F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()
     )
@@ -158,7 +163,11 @@ def bound_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         F.col("is_corrupt") | (F.col("result_count") > 0)
     )
     return walked.where(reached).select(
-        *PAGE, "page_id", "is_corrupt", F.when(~F.col("is_corrupt"), F.col("result_count")).alias("result_count")
+        *PAGE,
+        "page_id",
+        "is_corrupt",
+        F.when(~F.col("is_corrupt"), F.col("result_count")).alias("result_count"),
+        *extra,
     )
 
 
@@ -178,6 +187,40 @@ def reached_records(pages: DataFrame, reached: DataFrame) -> DataFrame:
 # -- per-date statistics ----------------------------------------------------------------
 
 
+def fetch_coverage(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Per landed page sequence: how much of what the service reported the fetch read.
+
+    ``pages_landed`` counts distinct landed page numbers, ``pages_reached``
+    and ``records`` what the stop rules read, ``reported_count`` the
+    envelope ``count`` of the reached first page.  ``more_pages`` is true
+    when the walk stopped at the page cap while the service offered a next
+    page; ``short_fetch`` when fewer records were read than reported.
+
+    Page metadata is parsed once and checkpointed (a few bytes per page); both
+    the landed counts and the walk read it.
+    """
+    meta = page_metadata(pages).checkpoint(eager=True)
+    landed = meta.groupBy(*SEQUENCE).agg(F.count_distinct("page_number").cast("bigint").alias("pages_landed"))
+    reached = walk_pages(meta, max_pages, extra=("has_next", "count"))
+    per_seq = reached.groupBy(*SEQUENCE).agg(
+        F.count("*").cast("bigint").alias("pages_reached"),
+        F.coalesce(F.sum("result_count"), F.lit(0)).cast("bigint").alias("records"),
+        F.max(F.when((F.col("page_number") == 1) & ~F.col("is_corrupt"), F.col("count"))).alias("reported_count"),
+        F.bool_or((F.col("page_number") == max_pages) & F.coalesce("has_next", F.lit(False))).alias("more_pages"),
+    )
+    joined = landed.join(per_seq, SEQUENCE, "left")
+    records = F.coalesce("records", F.lit(0)).cast("bigint")
+    return joined.select(
+        *SEQUENCE,
+        "pages_landed",
+        F.coalesce("pages_reached", F.lit(0)).cast("bigint").alias("pages_reached"),
+        records.alias("records"),
+        F.col("reported_count").cast("bigint").alias("reported_count"),
+        F.coalesce("more_pages", F.lit(False)).alias("more_pages"),
+        F.coalesce(F.col("reported_count") > records, F.lit(False)).alias("short_fetch"),
+    )
+
+
 def landed_dates(pages: DataFrame) -> DataFrame:
     return pages.select("snapshot_date").distinct()
 

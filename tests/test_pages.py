@@ -124,3 +124,16 @@ def test_run_ids_are_stable(spark):
     a = [r[0] for r in df.select(P.run_id_for(F.col("d"), "tok")).collect()]
     b = [r[0] for r in df.select(P.run_id_for(F.col("d"), "tok")).collect()]
     assert a == b and a[0] != a[1] and len(a[0]) == 36
+
+
+def test_fetch_coverage(spark):
+    cov = {(r.snapshot_date, r.shard_id, r.segment): r for r in P.fetch_coverage(pages_frame(spark)).collect()}
+    capped = cov[(D1, 1, "recent")]
+    assert (capped.pages_landed, capped.pages_reached, capped.records) == (4, 3, 3)
+    assert capped.reported_count == 99 and capped.more_pages and capped.short_fetch
+    last = cov[(D1, 1, "upcoming")]
+    assert (last.pages_landed, last.pages_reached, last.records, last.more_pages) == (2, 1, 2, False)
+    html_only = cov[(D3, 1, "upcoming")]
+    assert (html_only.pages_reached, html_only.records, html_only.reported_count) == (0, 0, None)
+    assert html_only.short_fetch is False
+    assert len(cov) == len({(r[1], r[2], r[3]) for r in build()})
