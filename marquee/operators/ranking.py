@@ -360,3 +360,59 @@ def segment_records(
         "game_id",
         "released",
     )
+
+
+# -- momentum across snapshots -------------------------------------------------------------
+
+MOMENTUM_COLUMNS = [
+    "snapshot_date",
+    "rank_in_group",
+    "game_id",
+    "game_name",
+    "released",
+    "days_from_snapshot",
+    "previous_snapshot_date",
+    "previous_added",
+    "added",
+    "added_gain",
+]
+
+
+def added_momentum(raw: DataFrame, k: int = 10, horizon_days: int = 90) -> DataFrame:
+    """Per snapshot date, the ``k`` titles due within ``horizon_days`` that gained the most adds.
+
+    The gain is ``added`` minus the title's ``added`` at its previous snapshot
+    date; titles without a previous snapshot or without both counts are left
+    out.  Order: gain, then ``added``, descending; then name and id.  Repeated
+    copies of a (date, title) row collapse map-side first; the per-title lag
+    shuffles by title, and the per-date cut runs as a partial top-k before
+    its shuffle, so a date holding most titles still moves only ``k`` rows
+    per task.
+    """
+    per_date = raw.groupBy("game_id", "snapshot_date").agg(
+        F.first("name").alias("game_name"), F.first("released").alias("released"), F.first("added").alias("added")
+    )
+    by_title = Window.partitionBy("game_id").orderBy("snapshot_date")
+    paired = per_date.select(
+        "*",
+        F.lag("snapshot_date").over(by_title).alias("previous_snapshot_date"),
+        F.lag("added").over(by_title).alias("previous_added"),
+    )
+    days = F.datediff("released", "snapshot_date").cast("bigint")
+    candidates = paired.where(
+        F.col("previous_added").isNotNull()
+        & F.col("added").isNotNull()
+        & days.between(1, horizon_days)
+    ).select(
+        "*",
+        days.alias("days_from_snapshot"),
+        (F.col("added") - F.col("previous_added")).cast("bigint").alias("added_gain"),
+    )
+    by_date = Window.partitionBy("snapshot_date").orderBy(
+        F.col("added_gain").desc(),
+        F.col("added").desc(),
+        F.col("game_name").asc_nulls_last(),
+        F.col("game_id").asc(),
+    )
+    ranked = candidates.withColumn("rank_in_group", F.row_number().over(by_date).cast("bigint"))
+    return ranked.where(F.col("rank_in_group") <= k).select(*MOMENTUM_COLUMNS)

@@ -336,3 +336,8 @@ def check_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_date_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release-date moves of every title between consecutive snapshots of the whole history."""
     return S.release_date_changes(tables.game_snapshots(spark, tables_dir))
+
+
+def added_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot date, the ten near-term titles that gained the most adds since their last snapshot."""
+    return R.added_momentum(tables.game_snapshots(spark, tables_dir))

@@ -41,3 +41,25 @@ def test_release_date_changes(spark):
     got = sorted((tuple(r) for r in S.release_date_changes(raw).collect()), key=repr)
     assert got == brute_force()
     assert {r[-1] for r in got} == {"later", "earlier", "undated", "dated"}
+
+
+def test_added_momentum(spark):
+    from marquee.operators import ranking as Rk
+
+    snap = [dt.date(2026, 10, 1), dt.date(2026, 10, 8)]
+    due = dt.date(2026, 10, 20)
+    # Made-up titles: (snapshot_date, game_id, name, released, added); copies, nulls and ties included.
+    rows = [
+        (snap[0], 1, "A", due, 100), (snap[1], 1, "A", due, 150),
+        (snap[0], 2, "B", due, 10), (snap[1], 2, "B", due, 60), (snap[1], 2, "B", due, 60),
+        (snap[0], 3, None, due, 5), (snap[1], 3, None, due, 55),
+        (snap[0], 4, "D", due, None), (snap[1], 4, "D", due, 999),
+        (snap[1], 5, "E", due, 500),
+        (snap[0], 6, "F", dt.date(2027, 6, 1), 1), (snap[1], 6, "F", dt.date(2027, 6, 1), 900),
+    ]
+    raw = spark.createDataFrame(rows, "snapshot_date date, game_id long, name string, released date, added int")
+    got = [(r.game_id, r.rank_in_group, r.added_gain) for r in Rk.added_momentum(raw, k=2).orderBy("rank_in_group").collect()]
+    # Gains of 50 for A, B and the unnamed title; A has more adds, then B before the null name.
+    assert got == [(1, 1, 50), (2, 2, 50)]
+    everything = Rk.added_momentum(raw, k=10).collect()
+    assert sorted(r.game_id for r in everything) == [1, 2, 3]
