@@ -60,12 +60,14 @@ def _distinct_sorted(names: Column) -> Column:
 
 def platform_names(text: Column | str) -> Column:
     """Distinct non-empty platform names of a platforms JSON array, in code-point order."""
-    return _distinct_sorted(F.transform(platform_elements(text), lambda e: e["platform"]["name"]))
+    elements = F.from_json(_col(text), schemas.PLATFORM_NAMES_ONLY)
+    return _distinct_sorted(F.transform(elements, lambda e: e["platform"]["name"]))
 
 
 def genre_names(text: Column | str) -> Column:
     """Distinct non-empty genre names of a genres JSON array, in code-point order."""
-    return _distinct_sorted(F.transform(genre_elements(text), lambda e: e["name"]))
+    elements = F.from_json(_col(text), schemas.GENRE_NAMES_ONLY)
+    return _distinct_sorted(F.transform(elements, lambda e: e["name"]))
 
 
 def join_names(names: Column, separator: str = ", ") -> Column:

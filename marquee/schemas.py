@@ -93,5 +93,10 @@ PLATFORM_ELEMENTS = (
     "array<struct<platform: struct<id: string, name: string, slug: string>, released_at: string>>"
 )
 GENRE_ELEMENTS = "array<struct<id: string, name: string, slug: string>>"
+
+#: The same arrays with only the name fields, for name lists: the parser skips
+#: every other field instead of building it.
+PLATFORM_NAMES_ONLY = "array<struct<platform: struct<name: string>>>"
+GENRE_NAMES_ONLY = "array<struct<name: string>>"
 STORE_ELEMENTS = "array<struct<store: struct<id: string, name: string, slug: string>>>"
 RATING_OBJECT = "struct<id: string, name: string, slug: string>"
