@@ -103,9 +103,38 @@ def parse_envelope(pages: DataFrame) -> DataFrame:
     )
 
 
+#: Envelope schema for page summaries: records stay unparsed text, so counting
+#: them does not build a VARIANT value per record.
+SUMMARY_SCHEMA = (
+    "struct<count: variant, next: variant, previous: variant, results: array<string>, "
+    "_corrupt_record: string>"
+)
+
+
+def envelope_summary(pages: DataFrame) -> DataFrame:
+    """Add ``is_corrupt``, ``result_count``, ``has_next`` and ``count`` of each page.
+
+    The same values as :func:`parse_envelope` without the records; a missing,
+    null or non-array ``results`` counts as empty.
+    """
+    env = F.from_json(F.col("body"), SUMMARY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = pages.withColumn("_env", env)
+    corrupt = F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull()
+    next_text = F.try_variant_get(F.col("_env.next"), "$", "string")
+    return parsed.select(
+        *[c for c in pages.columns],
+        corrupt.alias("is_corrupt"),
+        F.when(~corrupt, F.when(F.col("_env.results").isNull(), F.lit(0)).otherwise(F.size("_env.results")))
+        .cast("int")
+        .alias("result_count"),
+        F.when(~corrupt, F.coalesce(next_text != F.lit(""), F.lit(False))).alias("has_next"),
+        F.when(~corrupt, F.try_variant_get(F.col("_env.count"), "$", "bigint")).alias("count"),
+    )
+
+
 def read_json_pages(pages: DataFrame) -> DataFrame:
     """Every landed page with its envelope; corrupt bodies are kept as flagged rows."""
-    return parse_envelope(pages).select(
+    return envelope_summary(pages).select(
         "page_id",
         "snapshot_date",
         "shard_id",
@@ -123,7 +152,7 @@ def read_json_pages(pages: DataFrame) -> DataFrame:
 
 def page_metadata(pages: DataFrame) -> DataFrame:
     """Keys, arrival and envelope summary of each page, without its body."""
-    return parse_envelope(pages).select(
+    return envelope_summary(pages).select(
         "page_id", *PAGE, "fetched_at", "is_corrupt", "result_count", "has_next", "count"
     )
 
