@@ -137,3 +137,23 @@ def test_fetch_coverage(spark):
     assert (html_only.pages_reached, html_only.records, html_only.reported_count) == (0, 0, None)
     assert html_only.short_fetch is False
     assert len(cov) == len({(r[1], r[2], r[3]) for r in build()})
+
+
+def test_landed_files_round_trip(spark, tmp_path):
+    """Pages written as landed files read back with the same keys, bodies and stop-rule result."""
+    latest = {}
+    for row in build():
+        pid, d, shard, seg, n, name, at, text = row
+        if (d, shard, seg, n) not in latest or at >= latest[(d, shard, seg, n)][6]:
+            latest[(d, shard, seg, n)] = row
+    for pid, d, shard, seg, n, name, at, text in latest.values():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+    (tmp_path / "notes.txt").write_text("not a page")
+    read = P.landed_files(spark, str(tmp_path))
+    got = {(r.snapshot_date, r.shard_id, r.segment, r.page_number): (r.file_name, r.body) for r in read.collect()}
+    assert got == {k: (v[5], v[7]) for k, v in latest.items()}
+    from_files = {tuple(r)[:4] for r in P.bound_pages(read).collect()}
+    from_rows = {tuple(r)[:4] for r in P.bound_pages(pages_frame(spark)).collect()}
+    assert from_files == from_rows
