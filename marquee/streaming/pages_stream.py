@@ -126,20 +126,21 @@ def start_pages_stream(
     landing_dir: str,
     wh: W.Warehouse,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start streaming landed page files from ``landing_dir`` into ``wh``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps watching the folder.  Restarting with the same
+    otherwise it keeps watching the folder.  ``files_per_batch`` caps the files
+    of one micro-batch (by default a batch takes every new file, since each
+    batch re-evaluates the dates it touches).  Restarting with the same
     ``checkpoint_dir`` resumes after the last completed batch.
     """
-    source = (
-        spark.readStream.schema(schemas.CATALOG_PAGES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(schemas.CATALOG_PAGES)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    source = reader.parquet(landing_dir)
     token_path = f"{checkpoint_dir}-token"
     sink = PagesStreamSink(wh, _stream_token(spark, token_path))
     writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
