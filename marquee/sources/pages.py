@@ -172,13 +172,19 @@ def bound_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 
 def walk_pages(meta: DataFrame, max_pages: int = MAX_PAGES, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The stop rules of :func:`bound_pages` over page metadata; ``extra`` columns are carried."""
+    """The stop rules of :func:`bound_pages` over page metadata; ``extra`` columns are carried.
+
+    The latest copy of each page is chosen by an aggregate, so re-landed
+    copies collapse map-side before any shuffle, however many there are;
+    the walk then sees at most ``max_pages`` rows per sequence.
+    """
     meta = meta.where(F.col("page_number").between(1, max_pages))
-    w = Window.partitionBy(*SEQUENCE).orderBy(
-        F.col("page_number").asc(), F.col("fetched_at").desc_nulls_last(), F.col("page_id").desc()
-    )
-    latest = meta.withColumn("_prev_page", F.lag("page_number").over(w)).where(
-        F.col("_prev_page").isNull() | (F.col("_prev_page") != F.col("page_number"))
+    values = [c for c in meta.columns if c not in PAGE]
+    arrival = F.struct(F.col("fetched_at").isNotNull(), F.col("fetched_at"), F.col("page_id"))
+    latest = (
+        meta.groupBy(*PAGE)
+        .agg(F.max_by(F.struct(*values), arrival).alias("_copy"))
+        .select(*PAGE, *[F.col(f"_copy.{c}").alias(c) for c in values])
     )
     stops = F.col("is_corrupt") | (F.col("result_count") == 0) | ~F.col("has_next")
     walk = Window.partitionBy(*SEQUENCE).orderBy("page_number")
