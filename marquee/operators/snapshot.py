@@ -135,3 +135,45 @@ def release_date_changes(raw: DataFrame) -> DataFrame:
         .otherwise(F.lit(MOVED_EARLIER))
         .alias("change"),
     )
+
+
+#: Fields compared between consecutive snapshots of a title, in report order.
+TRACKED_FIELDS = ["added", "rating", "ratings_count", "metacritic", "released"]
+
+
+def snapshot_changes(raw: DataFrame) -> DataFrame:
+    """Per title and snapshot date, what moved since the title's previous snapshot.
+
+    One row per (title, date) where at least one tracked field differs
+    (nulls compare equal to nulls).  Numeric changes are current minus
+    previous (null when either side is null); ``release_moved_days`` is the
+    release-date move in days; ``changed_fields`` names the fields that
+    differ, comma-joined in :data:`TRACKED_FIELDS` order.  Copies of a (date,
+    title) row collapse map-side before the per-title shuffle.
+    """
+    per_date = raw.groupBy("game_id", "snapshot_date").agg(
+        F.first("name").alias("game_name"), *[F.first(c).alias(c) for c in TRACKED_FIELDS]
+    )
+    by_title = Window.partitionBy("game_id").orderBy("snapshot_date")
+    paired = per_date.select(
+        "*",
+        F.lag("snapshot_date").over(by_title).alias("previous_snapshot_date"),
+        *[F.lag(c).over(by_title).alias(f"_prev_{c}") for c in TRACKED_FIELDS],
+    )
+    differs = {c: ~F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in TRACKED_FIELDS}
+    any_change = differs[TRACKED_FIELDS[0]]
+    for c in TRACKED_FIELDS[1:]:
+        any_change = any_change | differs[c]
+    changed = paired.where(F.col("previous_snapshot_date").isNotNull() & any_change)
+    return changed.select(
+        "game_id",
+        "snapshot_date",
+        "previous_snapshot_date",
+        "game_name",
+        (F.col("added") - F.col("_prev_added")).cast("bigint").alias("added_change"),
+        (F.col("rating") - F.col("_prev_rating")).alias("rating_change"),
+        (F.col("ratings_count") - F.col("_prev_ratings_count")).cast("bigint").alias("ratings_count_change"),
+        (F.col("metacritic") - F.col("_prev_metacritic")).cast("bigint").alias("metacritic_change"),
+        F.datediff("released", "_prev_released").cast("bigint").alias("release_moved_days"),
+        F.concat_ws(",", *[F.when(differs[c], F.lit(c)) for c in TRACKED_FIELDS]).alias("changed_fields"),
+    )

@@ -341,3 +341,8 @@ def release_date_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def added_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot date, the ten near-term titles that gained the most adds since their last snapshot."""
     return R.added_momentum(tables.game_snapshots(spark, tables_dir))
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moved for each title between its consecutive snapshots, over the whole history."""
+    return S.snapshot_changes(tables.game_snapshots(spark, tables_dir))

@@ -63,3 +63,29 @@ def test_added_momentum(spark):
     assert got == [(1, 1, 50), (2, 2, 50)]
     everything = Rk.added_momentum(raw, k=10).collect()
     assert sorted(r.game_id for r in everything) == [1, 2, 3]
+
+
+def test_snapshot_changes(spark):
+    # Made-up history: (snapshot_date, game_id, name, released, added, rating); copies and nulls included.
+    rows = [
+        (D[0], 1, "A", R, 10, 4.0),
+        (D[1], 1, "A", R, 10, 4.0),
+        (D[1], 1, "A", R, 10, 4.0),
+        (D[2], 1, "A", R, 15, 4.5),
+        (D[3], 1, "A", None, None, 4.5),
+        (D[0], 2, "B", None, None, None),
+        (D[1], 2, "B", None, None, None),
+    ]
+    raw = spark.createDataFrame(
+        [(d, g, n, r, a, rt, None, None) for d, g, n, r, a, rt in rows],
+        "snapshot_date date, game_id long, name string, released date, added int, rating double, "
+        "ratings_count int, metacritic int",
+    )
+    got = sorted(
+        (r.game_id, r.snapshot_date, r.previous_snapshot_date, r.added_change, r.rating_change, r.changed_fields)
+        for r in S.snapshot_changes(raw).collect()
+    )
+    assert got == [
+        (1, D[2], D[1], 5, 0.5, "added,rating"),
+        (1, D[3], D[2], None, 0.0, "added,released"),
+    ]
