@@ -32,6 +32,11 @@ def sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int =
     return found.sort_values("doc_id", ignore_index=True)[["text", "lang", "label"]]
 
 
+def set_aside(rows: pd.DataFrame) -> np.ndarray:
+    """Marks every fourth row of each class: these calibrate a model and do not train it."""
+    return (rows.groupby("label").cumcount() % 4 == 3).to_numpy()
+
+
 def best_cut(raw: np.ndarray, label: np.ndarray, weight: np.ndarray) -> float:
     """The raw score that parts the classes with the least weight on the wrong side, mid-gap."""
     order = np.argsort(raw)

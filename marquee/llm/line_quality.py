@@ -122,7 +122,7 @@ def train(rows: pd.DataFrame, share: float, steps: int = 200, rate: float = 0.05
 
     Without documents of both classes the model scores every text 1.
     """
-    kept = np.arange(len(rows)) % 4 == 3
+    kept = labelled.set_aside(rows)
     learn, held_out = rows[~kept], rows[kept]
     if learn["label"].nunique() < 2 or held_out["label"].nunique() < 2:
         return LineChain(np.zeros((0, 0)), np.zeros(1), np.zeros((2, 2)))

@@ -26,6 +26,8 @@ _EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»
 #: Words kept with their embedding by a worker; it starts afresh beyond, which only costs time.
 _KEPT_WORDS = 400_000
 _CHARS_AT_ONCE = 1_000_000
+#: Texts that a word is taken to have been in, by chance, before any is read.
+_DOUBT = 8
 
 
 def buckets(word: str) -> list[int]:
@@ -75,8 +77,8 @@ class ToxicityModel:
         ends = np.cumsum(counts)
         return ((sums[ends] - sums[ends - counts]) / np.maximum(counts, 1)[:, None]).astype(np.float32)
 
-    def responses(self, vectors: np.ndarray) -> np.ndarray:
-        """Response of every filter at every word."""
+    def responses(self, vectors: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Response of every filter at every word of texts that end, with their blanks, at ``ends``."""
         every = np.concatenate([self.filters[span].transpose(1, 0, 2).reshape(WIDTH, -1) for span in SPANS], axis=1)
         parts = vectors @ every
         out, at = np.empty((len(vectors), FILTERS * len(SPANS)), np.float32), 0
@@ -86,6 +88,9 @@ class ToxicityModel:
             for k in range(1, span):
                 held[:-k] += parts[k:, at + k * FILTERS : at + (k + 1) * FILTERS]
             at += span * FILTERS
+        # From the last blanks a filter would reach into the next text.
+        for k in range(1, max(SPANS)):
+            out[ends - k] = 0
         return out
 
     def raw(self, texts: list[str]) -> np.ndarray:
@@ -96,7 +101,8 @@ class ToxicityModel:
         new = list(self._words)[len(self._vectors) - 1 :]
         if new:
             self._vectors = np.concatenate([self._vectors, self.embed(*_grams(new))])
-        pooled = np.maximum.reduceat(self.responses(self._vectors[numbers]), starts, axis=0)
+        held = self.responses(self._vectors[numbers], np.append(starts[1:], len(numbers)))
+        pooled = np.maximum.reduceat(held, starts, axis=0)
         return np.maximum(pooled + self.bias, 0) @ self.out[:-1] + self.out[-1]
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -118,7 +124,7 @@ def _runs(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _log_odds(numbers, starts, label, grams, counts) -> np.ndarray:
-    """How much likelier each bucket is in toxic than in clean texts."""
+    """How much likelier each bucket is in toxic than in clean texts; what is rare tells little."""
     text = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(numbers)))
     seen = np.unique(text[numbers > 0] * (len(counts) + 1) + numbers[numbers > 0])
     text, word = seen // (len(counts) + 1), seen % (len(counts) + 1) - 1
@@ -126,7 +132,8 @@ def _log_odds(numbers, starts, label, grams, counts) -> np.ndarray:
     both = np.unique(np.repeat(text, counts[word]) * BUCKETS + grams[_runs(first[word], counts[word])])
     toxic = label[both // BUCKETS] == 1
     has = [np.bincount(both[side] % BUCKETS, minlength=BUCKETS) for side in (toxic, ~toxic)]
-    odds = np.log((has[0] + 0.5) / (label.sum() + 1)) - np.log((has[1] + 0.5) / (len(label) - label.sum() + 1))
+    share = label.mean()
+    odds = np.log((has[0] / share + _DOUBT) / (has[1] / (1 - share) + _DOUBT))
     return np.where(has[0] + has[1] > 0, odds, 0.0)
 
 
@@ -142,7 +149,7 @@ def train(rows: pd.DataFrame, share: float, epochs: int = 5, seed: int = 5) -> T
         np.zeros(FILTERS * len(SPANS), np.float32),
         np.append(random.normal(0.3, 0.05, FILTERS * len(SPANS)), -1.0).astype(np.float32),
     )
-    rows = rows.assign(kept=np.arange(len(rows)) % 4 == 3)
+    rows = rows.assign(kept=labelled.set_aside(rows))
     learn = rows[~rows["kept"]].reset_index(drop=True)
     if learn["label"].nunique() < 2 or rows[rows["kept"]]["label"].nunique() < 2:
         return model
@@ -163,7 +170,7 @@ def train(rows: pd.DataFrame, share: float, epochs: int = 5, seed: int = 5) -> T
             first = np.cumsum(size) - size
             known, where = np.unique(word, return_inverse=True)
             vectors = model.embed(grams[_runs(firsts[known], counts[known])], counts[known])[where]
-            held = model.responses(vectors)
+            held = model.responses(vectors, first + size)
             top = np.stack([f + np.argmax(held[f : f + s], axis=0) for f, s in zip(first, size)])
             pooled = np.take_along_axis(held, top, axis=0) + model.bias
             hidden = np.maximum(pooled, 0)

@@ -102,7 +102,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 _, high = _bounds(wanted, row)
                 high[np.asarray(row.query_ids)[:, None] == ids] = -np.inf
                 for i in np.flatnonzero((high >= reach[:, None]).any(axis=1)):
-                    near = np.flatnonzero(high[i] >= reach[i])
+                    near = np.flatnonzero((high[i] >= reach[i]) & (high[i] > -np.inf))
                     near = near[np.argsort(-high[i, near])]
                     scores, seen = np.zeros(0, np.int64), 0
                     while seen < len(near):
