@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Timestamp text layout of the catalog's ``updated`` values (fraction optional).
-ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 ISO_DATE = "yyyy-MM-dd"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -50,7 +50,7 @@ def strict_timestamp(c: Column | str, name: str = "updated_at") -> Column:
     of turning into a silent null, whatever the session's ANSI setting.
     """
     text = _col(c)
-    parsed = F.try_to_timestamp(text, F.lit(ISO_TIMESTAMP)).cast(T.TimestampNTZType())
+    parsed = F.when(text.rlike(ISO_TIMESTAMP_PATTERN), text.try_cast(T.TimestampNTZType()))
     return F.when(text.isNull(), F.lit(None).cast(T.TimestampNTZType())).otherwise(
         F.coalesce(
             parsed,

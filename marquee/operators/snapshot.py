@@ -171,7 +171,7 @@ def snapshot_changes(raw: DataFrame) -> DataFrame:
         "previous_snapshot_date",
         "game_name",
         (F.col("added") - F.col("_prev_added")).cast("bigint").alias("added_change"),
-        (F.col("rating") - F.col("_prev_rating")).alias("rating_change"),
+        F.round(F.col("rating") - F.col("_prev_rating"), 2).alias("rating_change"),
         (F.col("ratings_count") - F.col("_prev_ratings_count")).cast("bigint").alias("ratings_count_change"),
         (F.col("metacritic") - F.col("_prev_metacritic")).cast("bigint").alias("metacritic_change"),
         F.datediff("released", "_prev_released").cast("bigint").alias("release_moved_days"),

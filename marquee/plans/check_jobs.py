@@ -145,7 +145,11 @@ def gate_results(relations: dict[str, DataFrame]) -> DataFrame:
 
 def enforce_gate(results: DataFrame) -> list:
     """Collect the gate's result rows (26) and raise when any check failed."""
-    rows = results.collect()
+    return require_passed(results.collect())
+
+
+def require_passed(rows: list) -> list:
+    """Raise when any of the gate's rows failed, else return them."""
     failed = [r for r in rows if not r["passed"]]
     if failed:
         names = ", ".join(f"{r['table_name']}.{r['column_name']} {r['check_name']}={r['failures']}" for r in failed)

@@ -102,11 +102,11 @@ def stage_records(pages: DataFrame, wh: Warehouse, token: str, max_pages: int =
     reached = P.bound_pages(pages, max_pages).checkpoint(eager=True)
     checked = P.with_record_checks(P.reached_records(pages, reached))
     rejected = F.col("game_id").isNull() | ~F.col("released_ok")
-    checked = checked.withColumn("rejected_record", F.when(rejected, F.to_json("record")))
+    checked = checked.withColumn("rejected_record", F.when(rejected, F.coalesce(F.to_json("record"), F.col("record_text"))))
     staged = P.shape_records(checked, P.run_id_for(F.col("snapshot_date"), token), keep=_CARRIED)
     path = f"{wh.staging(token)}/records"
     staged.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
-    return reached, pages.sparkSession.read.parquet(path)
+    return reached, pages.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 def _transitions(outcomes: DataFrame, status: F.Column, started: F.Column, completed: F.Column, final: bool) -> DataFrame:

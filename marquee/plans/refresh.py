@@ -7,6 +7,7 @@ copy.  Nothing is published unless every gate check passes.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -70,8 +71,18 @@ def export_calendar_csv(calendar: DataFrame, wh: W.Warehouse, snapshot_date) ->
     return W.write_calendar_csv(export, R.export_order(), wh.export_csv(snapshot_date))
 
 
-def full_refresh(pages: DataFrame, wh: W.Warehouse, url_prefix: str = S.DEFAULT_URL_PREFIX) -> RefreshResult:
-    """Ingest, model the newest date, gate, and publish only when the gate passes."""
+def full_refresh(
+    pages: DataFrame,
+    wh: W.Warehouse,
+    url_prefix: str = S.DEFAULT_URL_PREFIX,
+    snapshot_date: dt.date | None = None,
+    fail_on_gate: bool = False,
+) -> RefreshResult:
+    """Ingest, model one date, gate, and publish only when the gate passes.
+
+    ``snapshot_date`` is the newest date unless given.  With ``fail_on_gate`` a
+    failed gate raises instead of returning its failures.
+    """
     spark = pages.sparkSession
     ingestion = ingest_pages(pages, wh)
     loaded = ingestion.summary.where(F.col("status") == "succeeded").agg(
@@ -80,7 +91,7 @@ def full_refresh(pages: DataFrame, wh: W.Warehouse, url_prefix: str = S.DEFAULT_
     )
 
     snapshots = W.read_snapshots(spark, wh)
-    as_of = newest_date(snapshots)
+    as_of = snapshot_date or newest_date(snapshots)
     latest = S.snapshot_for_date(snapshots, as_of)
     calendar_path = f"{wh.staging(ingestion.token)}/release_calendar"
     M.release_calendar(latest, url_prefix).write.mode("overwrite").parquet(calendar_path)
@@ -95,6 +106,8 @@ def full_refresh(pages: DataFrame, wh: W.Warehouse, url_prefix: str = S.DEFAULT_
         "game_platforms": M.game_platforms(latest),
     }
     gate_rows = check_jobs.gate_results(relations).collect()
+    if fail_on_gate:
+        check_jobs.require_passed(gate_rows)
     gate_failures = sum(1 for r in gate_rows if not r["passed"])
     published = gate_failures == 0
 

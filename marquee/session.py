@@ -17,13 +17,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the settings the package relies on: UTC, AQE, no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session with the settings the package relies on: UTC, AQE, no web UI.
+
+    On a local master it also has a checkpoint folder."""
     builder = (
         SparkSession.builder.master(master)
         .appName("marquee")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -34,9 +35,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         # times this cost, so large scans keep their normal split size.
         .config("spark.sql.files.openCostInBytes", str(1 << 20))
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        shared_dir(spark)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -19,12 +19,9 @@ from marquee.functions import json as J
 from marquee.functions import values as V
 from marquee.operators import joins
 
-#: Page envelope schema.  Every envelope field is VARIANT so that an odd value
-#: type in one field never turns a well-formed page into a corrupt one.
-ENVELOPE_SCHEMA = (
-    "struct<count: variant, next: variant, previous: variant, results: variant, "
-    "_corrupt_record: string>"
-)
+#: A page body read as a list of one object.  ``results`` stays text until its
+#: records are counted or read, so no value of one field makes the page corrupt.
+ENVELOPE_SCHEMA = "array<struct<count: variant, next: variant, results: string>>"
 
 SEQUENCE = ["snapshot_date", "shard_id", "segment"]
 PAGE = SEQUENCE + ["page_number"]
@@ -35,19 +32,24 @@ UNKNOWN_TITLE = "Unknown title"
 
 SEGMENTS = ("recent", "upcoming")
 
-FILE_NAME_PATTERN = r"(\d{4}-\d{2}-\d{2})/shard=(\d+)/(recent|upcoming)_page_(\d+)\.json$"
+FILE_NAME_PATTERN = r"(?:(\d{4}-\d{2}-\d{2})/shard=(\d+)/)?(recent|upcoming)_page_(\d+)\.json$"
 
 
 # -- reading -------------------------------------------------------------------------
 
 
-def landed_files(spark: SparkSession, root: str) -> DataFrame:
+def landed_files(
+    spark: SparkSession, root: str, snapshot_date: dt.date | None = None, shard_id: int | None = None
+) -> DataFrame:
     """Read landed page files under ``root`` into the ``catalog_pages`` shape.
 
     Files are named ``{date}/shard={id}/{segment}_page_{n}.json``; date,
     shard, segment and page number come from the path, ``fetched_at`` from the
     file's modification time and ``page_id`` from a hash of the path.  Each
     file is read whole, as UTF-8 text; no date filter is applied.
+
+    Files that lie flat in one folder take ``snapshot_date`` and ``shard_id``
+    from the arguments.  A page file that cannot be placed fails the query.
     """
     raw = (
         spark.read.option("wholetext", True)
@@ -64,13 +66,17 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
     def part(i: int) -> Column:
         return F.regexp_extract("path", FILE_NAME_PATTERN, i)
 
-    return raw.where(F.col("path").rlike(FILE_NAME_PATTERN)).select(
+    def placed(value: Column, data_type: str) -> Column:
+        problem = F.concat(F.lit("no date, shard or segment known for page file "), F.col("path"))
+        return F.coalesce(value, F.raise_error(problem).cast(data_type))
+
+    return raw.select(
         F.xxhash64("path").alias("page_id"),
-        F.to_date(part(1)).alias("snapshot_date"),
-        part(2).cast("bigint").alias("shard_id"),
-        part(3).alias("segment"),
-        part(4).cast("int").alias("page_number"),
-        F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2}/shard=\d+/[^/]+)$", 1).alias("file_name"),
+        placed(F.coalesce(F.try_to_date(part(1)), F.lit(snapshot_date).cast("date")), "date").alias("snapshot_date"),
+        placed(F.coalesce(part(2).try_cast("bigint"), F.lit(shard_id).cast("bigint")), "bigint").alias("shard_id"),
+        placed(F.nullif(part(3), F.lit("")), "string").alias("segment"),
+        part(4).try_cast("int").alias("page_number"),
+        F.regexp_extract("path", r"((?:\d{4}-\d{2}-\d{2}/shard=\d+/)?[^/]+)$", 1).alias("file_name"),
         F.col("modified").cast("timestamp_ntz").alias("fetched_at"),
         "body",
     )
@@ -79,62 +85,30 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
 def parse_envelope(pages: DataFrame) -> DataFrame:
     """Add the parsed envelope of each page body.
 
-    ``is_corrupt`` is true when the body is not a JSON object (truncated
-    text, an HTML error page, an empty body).  ``results`` is the record array
-    (empty when missing, null or not an array; null when corrupt),
-    ``result_count`` its size, ``has_next`` whether ``next`` is a non-empty
-    string, ``count`` the envelope's count.
-    """
-    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = pages.withColumn("_env", env)
-    corrupt = F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull()
-    results = F.coalesce(
-        F.try_variant_get(F.col("_env.results"), "$", "array<variant>"),
-        F.array().cast("array<variant>"),
-    )
-    next_text = F.try_variant_get(F.col("_env.next"), "$", "string")
-    return parsed.select(
-        *[c for c in pages.columns],
-        corrupt.alias("is_corrupt"),
-        F.when(~corrupt, results).alias("results"),
-        F.when(~corrupt, F.size(results)).cast("int").alias("result_count"),
-        F.when(~corrupt, F.coalesce(next_text != F.lit(""), F.lit(False))).alias("has_next"),
-        F.when(~corrupt, F.try_variant_get(F.col("_env.count"), "$", "bigint")).alias("count"),
-    )
-
-
-#: Envelope schema for page summaries: records stay unparsed text, so counting
-#: them does not build a VARIANT value per record.
-SUMMARY_SCHEMA = (
-    "struct<count: variant, next: variant, previous: variant, results: array<string>, "
-    "_corrupt_record: string>"
-)
-
-
-def envelope_summary(pages: DataFrame) -> DataFrame:
-    """Add ``is_corrupt``, ``result_count``, ``has_next`` and ``count`` of each page.
-
-    The same values as :func:`parse_envelope` without the records; a missing,
-    null or non-array ``results`` counts as empty.
+    ``is_corrupt`` is true when the body is not one JSON object (truncated text, an
+    HTML error page, an empty body, text after the object).  ``results`` holds the text
+    of each record (empty when missing, null or not an array; null when corrupt),
+    ``result_count`` its size, ``has_next`` whether ``next`` is a non-empty string,
+    ``count`` the envelope's count.
     """
-    env = F.from_json(F.col("body"), SUMMARY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = pages.withColumn("_env", env)
-    corrupt = F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull()
-    next_text = F.try_variant_get(F.col("_env.next"), "$", "string")
+    parsed = pages.withColumn("_env", F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ENVELOPE_SCHEMA))
+    first = F.get("_env", F.lit(0))
+    good = F.coalesce((F.size("_env") == 1) & first.isNotNull(), F.lit(False))
+    results = F.coalesce(F.from_json(first["results"], "array<string>"), F.array().cast("array<string>"))
+    next_text = F.try_variant_get(first["next"], "$", "string")
     return parsed.select(
         *[c for c in pages.columns],
-        corrupt.alias("is_corrupt"),
-        F.when(~corrupt, F.when(F.col("_env.results").isNull(), F.lit(0)).otherwise(F.size("_env.results")))
-        .cast("int")
-        .alias("result_count"),
-        F.when(~corrupt, F.coalesce(next_text != F.lit(""), F.lit(False))).alias("has_next"),
-        F.when(~corrupt, F.try_variant_get(F.col("_env.count"), "$", "bigint")).alias("count"),
+        (~good).alias("is_corrupt"),
+        F.when(good, results).alias("results"),
+        F.when(good, F.size(results)).cast("int").alias("result_count"),
+        F.when(good, F.coalesce(next_text != F.lit(""), F.lit(False))).alias("has_next"),
+        F.when(good, F.try_variant_get(first["count"], "$", "bigint")).alias("count"),
     )
 
 
 def read_json_pages(pages: DataFrame) -> DataFrame:
     """Every landed page with its envelope; corrupt bodies are kept as flagged rows."""
-    return envelope_summary(pages).select(
+    return parse_envelope(pages).select(
         "page_id",
         "snapshot_date",
         "shard_id",
@@ -152,7 +126,7 @@ def read_json_pages(pages: DataFrame) -> DataFrame:
 
 def page_metadata(pages: DataFrame) -> DataFrame:
     """Keys, arrival and envelope summary of each page, without its body."""
-    return envelope_summary(pages).select(
+    return parse_envelope(pages).select(
         "page_id", *PAGE, "fetched_at", "is_corrupt", "result_count", "has_next", "count"
     )
 
@@ -209,6 +183,9 @@ def walk_pages(meta: DataFrame, max_pages: int = MAX_PAGES, extra: tuple[str, ..
 def reached_records(pages: DataFrame, reached: DataFrame) -> DataFrame:
     """One row per record of a reached, non-corrupt page, as VARIANT, with its page keys.
 
+    A record that cannot be read (a repeated key, say) is a null ``record``; every record
+    keeps its ``record_text``.
+
     The reached pages are a metadata table; they are broadcast only when
     their row count is checked to be small, otherwise joined by a shuffle.
     """
@@ -216,7 +193,8 @@ def reached_records(pages: DataFrame, reached: DataFrame) -> DataFrame:
     bodies = pages.select("page_id", *PAGE, "body")
     joined = joins.semi_join_checked(bodies, keep, "page_id")
     parsed = parse_envelope(joined)
-    return parsed.select(*PAGE, "page_id", F.posexplode("results").alias("record_index", "record"))
+    records = parsed.select(*PAGE, "page_id", F.posexplode("results").alias("record_index", "record_text"))
+    return records.withColumn("record", F.try_parse_json("record_text"))
 
 
 # -- per-date statistics ----------------------------------------------------------------
@@ -487,7 +465,3 @@ def loadable_records(checked: DataFrame, outcomes: DataFrame) -> DataFrame:
     ok = outcomes.where(F.col("failure").isNull() | (F.col("failure") == DUPLICATE_KEY)).select("snapshot_date")
     # One row per landed snapshot date (a calendar day): small by construction.
     return checked.join(F.broadcast(ok), "snapshot_date", "left_semi")
-
-
-def as_date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

@@ -78,7 +78,7 @@ class PagesStreamSink:
 
     def _take_baseline(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
         marker_dir = f"{self.baseline_store}/dates/batch_id={batch_id}"
-        if _path_exists(spark, marker_dir):
+        if _path_exists(spark, f"{marker_dir}/_SUCCESS"):
             return  # a replay: the baseline of this batch was taken before any write
         new_dates = touched.join(self._baselined_dates(spark, batch_id), "snapshot_date", "left_anti")
         current = W.read_snapshots(spark, self.wh).join(F.broadcast(new_dates), "snapshot_date", "left_semi")
@@ -150,7 +150,7 @@ def start_pages_stream(
 
 def _stream_token(spark: SparkSession, path: str) -> str:
     """A token that stays the same across restarts of one stream (stored beside its checkpoint)."""
-    if _path_exists(spark, path):
+    if _path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.text(path).first()["value"]
     token = uuid.uuid4().hex
     spark.createDataFrame([(token,)], "value string").coalesce(1).write.mode("overwrite").text(path)

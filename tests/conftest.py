@@ -40,3 +40,8 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return f"{data_root()}/odd"
+
+
+@pytest.fixture(scope="session")
+def tables_root() -> str:
+    return data_root()

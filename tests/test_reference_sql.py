@@ -10,8 +10,6 @@ import pytest
 from marquee.plans import check_jobs, load_jobs, page_jobs, snapshot_jobs, sql
 from marquee.sources import tables
 
-from conftest import data_root
-
 JOB_MODULES = [snapshot_jobs, page_jobs, load_jobs, check_jobs]
 ORACLE = sql.oracle_queries()
 
@@ -31,8 +29,8 @@ def _rows(rows) -> list[tuple]:
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def tables_dir(request) -> str:
-    return f"{data_root()}/{request.param}"
+def tables_dir(request, tables_root) -> str:
+    return f"{tables_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")
