@@ -127,9 +127,11 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     links = met.mapInPandas(_similar, "a long, b long, similarity double").where(F.col("similarity") >= similarity)
     linked = near.components(links)
 
-    named = first.join(linked, "text_id", "left").withColumn("class_id", F.coalesce("class_id", "text_id"))
-    keepers = named.groupBy("class_id").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
-    kept = named.join(keepers.select("class_id", "kept"), "class_id").select("text_id", "kept")
+    # Only linked lines need their class's first line; all others keep their own first copy.
+    members = linked.join(first.select("text_id", "first"), "text_id")
+    moved = linked.join(members.groupBy("class_id").agg(F.min("first").alias("class_first")), "class_id")
+    kept = first.join(moved.select("text_id", "class_first"), "text_id", "left").where("copies > 1 or class_first is not null")
+    kept = kept.select("text_id", F.coalesce("class_first", "first").alias("kept"))
     gone = signed.select("text_id", F.struct("doc_id", "line").alias("at")).join(kept, "text_id").where("at <> kept")
     entry = F.struct("at.line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"))
     return gone.groupBy("at.doc_id").agg(F.array_sort(F.collect_set(entry)).alias("removed"))

@@ -6,11 +6,19 @@ distinct texts about n * n / 2**65 pairs share a hash by chance: one in ten bill
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.staging import stage
 
+#: Links that a worker joins at once.
+LINKS_AT_ONCE = 1_000_000
+
 
 def hashed_words(text: Column, separator: str = r"\s+") -> Column:
     """The 64-bit hashes of a text's words; null and blank texts have none."""
@@ -31,25 +39,64 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     return ordered.distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def hang(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Union-find over a list of links: each text but the lowest of its component, under that lowest one."""
+    names, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = ends[: len(a)], ends[len(a) :]
+    parent = np.arange(len(names))
+    while True:
+        low, high = np.minimum(parent[left], parent[right]), np.maximum(parent[left], parent[right])
+        if (low == high).all():
+            below = np.flatnonzero(parent != np.arange(len(names)))
+            return names[parent[below]], names[below]
+        np.minimum.at(parent, high, low)
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+
+
+def _hang_parts(at_once: int):
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                size += batch.num_rows
+            if size and (batch is None or size >= at_once):
+                a, b = (np.concatenate([np.asarray(x.column(name)) for x in held]) for name in ("a", "b"))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in hang(a, b)], names=["a", "b"])
+                held, size = [], 0
+
+    return join
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every text hangs under one other text that hangs under none."""
+    ends = edges.select(F.inline(F.array(*(F.struct(F.col(end).alias("text_id"), F.lit(end == "b").alias("hangs")) for end in "ab"))))
+    times = ends.groupBy("text_id").agg(F.count_if("hangs").alias("under"), F.count_if(~F.col("hangs")).alias("over"))
+    return times.where((F.col("under") > 1) | (F.col("under") == 1) & (F.col("over") > 0)).isEmpty()
+
+
+def components(links: DataFrame, at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """The connected components of ``links`` (``a``, ``b``): ``text_id`` and ``class_id``, its lowest text.
 
-    Alternates two steps until nothing changes: every text hangs its higher neighbours, then
-    its lower ones, under the lowest text that it knows. Stars remain after a number of rounds
-    that grows with the logarithm of the longest chain. Each round is written to the shared folder.
+    A distributed union-find. Tasks of about ``at_once`` links each join what they hold, without
+    a shuffle. Where that leaves a text under several others, every text hangs its higher
+    neighbours, then its lower ones, under the lowest text that it knows, and tasks join their
+    links again. Rounds grow with the logarithm of the longest chain at most. Each is written to
+    the shared folder.
     """
-    edges = stage(links.select("a", "b").distinct(), "links")
-    before = None
+    edges = stage(links.select("a", "b"), "links")
     while True:
+        tasks = max(1, -(-edges.count() // at_once))
+        edges = stage(edges.coalesce(tasks).mapInArrow(_hang_parts(at_once), "a long, b long"), "joined-links")
+        # What one task joined is complete.
+        if tasks == 1 or _are_stars(edges):
+            return edges.select(F.col("b").alias("text_id"), F.col("a").alias("class_id")).union(
+                edges.select("a", F.col("a").alias("class_id")).distinct()
+            )
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         hung = both.where("b > a").join(lowest, "a").select(F.col("low").alias("a"), "b").distinct()
         lowest = hung.groupBy("b").agg(F.min("a").alias("low"))
         pairs = hung.join(lowest, "b").select(F.explode(F.array("a", "b")).alias("b"), F.col("low").alias("a"))
         edges = stage(pairs.where("a < b").select("a", "b").distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("b").alias("text_id"), F.col("a").alias("class_id")).union(
-                edges.select("a", F.col("a").alias("class_id")).distinct()
-            )
-        before = state

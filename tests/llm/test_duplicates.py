@@ -38,10 +38,11 @@ def _shingles(text: str) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_components_equal_union_find(spark):
+@pytest.mark.parametrize("at_once", [12, 1_000_000])
+def test_components_equal_union_find(spark, at_once):
     chosen = random.Random(4)
     links = [(i, i + 1) for i in range(40)] + [tuple(sorted(chosen.sample(range(50, 120), 2))) for _ in range(45)]
-    found = near.components(spark.createDataFrame(links, "a long, b long")).collect()
+    found = near.components(spark.createDataFrame(links, "a long, b long").repartition(5), at_once).collect()
     every = sorted({x for link in links for x in link})
     assert {r["text_id"]: r["class_id"] for r in found} == _classes(every, lambda a, b: (a, b) in links)
     assert len(found) == len(every)
