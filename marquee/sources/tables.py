@@ -9,11 +9,13 @@ from marquee import schemas
 GAME_SNAPSHOTS = "game_snapshots"
 CATALOG_PAGES = "catalog_pages"
 LOAD_RUNS = "load_runs"
+SNAPSHOT_ARCHIVE = "snapshot_archive"
 
 _SCHEMAS = {
     GAME_SNAPSHOTS: schemas.GAME_SNAPSHOTS,
     CATALOG_PAGES: schemas.CATALOG_PAGES,
     LOAD_RUNS: schemas.LOAD_RUNS,
+    SNAPSHOT_ARCHIVE: schemas.GAME_SNAPSHOTS,
 }
 
 
@@ -37,3 +39,7 @@ def catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LOAD_RUNS)
+
+
+def snapshot_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, SNAPSHOT_ARCHIVE)
