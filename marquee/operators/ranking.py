@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import aggregates as A
 from marquee.operators import models as M
+from marquee.operators.snapshot import with_previous
 
 
 @dataclass(frozen=True)
@@ -383,20 +384,19 @@ def added_momentum(raw: DataFrame, k: int = 10, horizon_days: int = 90) -> DataF
 
     The gain is ``added`` minus the title's ``added`` at its previous snapshot
     date; titles without a previous snapshot or without both counts are left
-    out.  Order: gain, then ``added``, descending; then name and id.  Repeated
-    copies of a (date, title) row collapse map-side first; the per-title lag
-    shuffles by title, and the per-date cut runs as a partial top-k before
+    out.  Order: gain, then ``added``, descending; then name and id.  Rows
+    shuffle once by title, and the per-date cut runs as a partial top-k before
     its shuffle, so a date holding most titles still moves only ``k`` rows
     per task.
     """
-    per_date = raw.groupBy("game_id", "snapshot_date").agg(
-        F.first("name").alias("game_name"), F.first("released").alias("released"), F.first("added").alias("added")
-    )
-    by_title = Window.partitionBy("game_id").orderBy("snapshot_date")
-    paired = per_date.select(
-        "*",
-        F.lag("snapshot_date").over(by_title).alias("previous_snapshot_date"),
-        F.lag("added").over(by_title).alias("previous_added"),
+    paired = with_previous(raw, ["name", "released", "added"]).select(
+        "game_id",
+        "snapshot_date",
+        F.col("name").alias("game_name"),
+        "released",
+        "added",
+        F.col("previous.snapshot_date").alias("previous_snapshot_date"),
+        F.col("previous.added").alias("previous_added"),
     )
     days = F.datediff("released", "snapshot_date").cast("bigint")
     candidates = paired.where(

@@ -8,6 +8,8 @@ case) to model one.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,42 +97,40 @@ BECAME_UNDATED = "undated"
 BECAME_DATED = "dated"
 
 
+def with_previous(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Each title's rows with ``previous``: the date and ``columns`` of its previous snapshot date.
+
+    First appearances are left out.  Copies of a (date, title) row are equal,
+    so a row that follows one of its own date adds nothing and goes too.  One
+    shuffle and one sort, by title.
+    """
+    held = ["snapshot_date", *columns]
+    by_title = Window.partitionBy("game_id").orderBy("snapshot_date")
+    rows = raw.select("game_id", *held, F.lag(F.struct(*held)).over(by_title).alias("previous"))
+    return rows.where(F.col("previous.snapshot_date") < F.col("snapshot_date"))
+
+
 def release_date_changes(raw: DataFrame) -> DataFrame:
     """Every change of a title's release date between consecutive snapshot dates it appears in.
 
     One row per (title, snapshot date) whose ``released`` differs from the
     title's previous snapshot: ``days_moved`` is positive when the release
     slipped later, negative when it moved earlier, null when the title lost
-    or gained a date.  Repeated copies of a (date, title) row are collapsed
-    first, map-side, so the per-title window sees one row per date.
+    or gained a date.
     """
-    per_date = raw.groupBy("game_id", "snapshot_date").agg(
-        F.first("released").alias("released"), F.first("name").alias("game_name")
-    )
-    by_title = Window.partitionBy("game_id").orderBy("snapshot_date")
-    paired = per_date.select(
-        "game_id",
-        "snapshot_date",
-        F.lag("snapshot_date").over(by_title).alias("previous_snapshot_date"),
-        "game_name",
-        F.lag("released").over(by_title).alias("previous_released"),
-        "released",
-    )
-    changed = paired.where(
-        F.col("previous_snapshot_date").isNotNull()
-        & ~F.col("released").eqNullSafe(F.col("previous_released"))
-    )
-    days = F.datediff("released", "previous_released").cast("bigint")
+    before = F.col("previous.released")
+    changed = with_previous(raw, ["name", "released"]).where(~F.col("released").eqNullSafe(before))
+    days = F.datediff("released", before).cast("bigint")
     return changed.select(
         "game_id",
         "snapshot_date",
-        "previous_snapshot_date",
-        "game_name",
-        "previous_released",
+        F.col("previous.snapshot_date").alias("previous_snapshot_date"),
+        F.col("name").alias("game_name"),
+        before.alias("previous_released"),
         "released",
         days.alias("days_moved"),
         F.when(F.col("released").isNull(), F.lit(BECAME_UNDATED))
-        .when(F.col("previous_released").isNull(), F.lit(BECAME_DATED))
+        .when(before.isNull(), F.lit(BECAME_DATED))
         .when(days > 0, F.lit(MOVED_LATER))
         .otherwise(F.lit(MOVED_EARLIER))
         .alias("change"),
@@ -148,32 +148,20 @@ def snapshot_changes(raw: DataFrame) -> DataFrame:
     (nulls compare equal to nulls).  Numeric changes are current minus
     previous (null when either side is null); ``release_moved_days`` is the
     release-date move in days; ``changed_fields`` names the fields that
-    differ, comma-joined in :data:`TRACKED_FIELDS` order.  Copies of a (date,
-    title) row collapse map-side before the per-title shuffle.
+    differ, comma-joined in :data:`TRACKED_FIELDS` order.
     """
-    per_date = raw.groupBy("game_id", "snapshot_date").agg(
-        F.first("name").alias("game_name"), *[F.first(c).alias(c) for c in TRACKED_FIELDS]
-    )
-    by_title = Window.partitionBy("game_id").orderBy("snapshot_date")
-    paired = per_date.select(
-        "*",
-        F.lag("snapshot_date").over(by_title).alias("previous_snapshot_date"),
-        *[F.lag(c).over(by_title).alias(f"_prev_{c}") for c in TRACKED_FIELDS],
-    )
-    differs = {c: ~F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in TRACKED_FIELDS}
-    any_change = differs[TRACKED_FIELDS[0]]
-    for c in TRACKED_FIELDS[1:]:
-        any_change = any_change | differs[c]
-    changed = paired.where(F.col("previous_snapshot_date").isNotNull() & any_change)
+    before = {c: F.col(f"previous.{c}") for c in TRACKED_FIELDS}
+    differs = {c: ~F.col(c).eqNullSafe(before[c]) for c in TRACKED_FIELDS}
+    changed = with_previous(raw, ["name", *TRACKED_FIELDS]).where(reduce(or_, differs.values()))
     return changed.select(
         "game_id",
         "snapshot_date",
-        "previous_snapshot_date",
-        "game_name",
-        (F.col("added") - F.col("_prev_added")).cast("bigint").alias("added_change"),
-        F.round(F.col("rating") - F.col("_prev_rating"), 2).alias("rating_change"),
-        (F.col("ratings_count") - F.col("_prev_ratings_count")).cast("bigint").alias("ratings_count_change"),
-        (F.col("metacritic") - F.col("_prev_metacritic")).cast("bigint").alias("metacritic_change"),
-        F.datediff("released", "_prev_released").cast("bigint").alias("release_moved_days"),
+        F.col("previous.snapshot_date").alias("previous_snapshot_date"),
+        F.col("name").alias("game_name"),
+        (F.col("added") - before["added"]).cast("bigint").alias("added_change"),
+        F.round(F.col("rating") - before["rating"], 2).alias("rating_change"),
+        (F.col("ratings_count") - before["ratings_count"]).cast("bigint").alias("ratings_count_change"),
+        (F.col("metacritic") - before["metacritic"]).cast("bigint").alias("metacritic_change"),
+        F.datediff("released", before["released"]).cast("bigint").alias("release_moved_days"),
         F.concat_ws(",", *[F.when(differs[c], F.lit(c)) for c in TRACKED_FIELDS]).alias("changed_fields"),
     )

@@ -163,13 +163,17 @@ def _rows_as_items(df: DataFrame, section: str, label_col: str | None = None, or
     )
 
 
-def release_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stakeholder digest of the newest date as one table of report lines.
+def release_digest(spark: SparkSession, tables_dir: str, snapshot_date: dt.date | None = None) -> DataFrame:
+    """The stakeholder digest of one date (the newest unless given) as one table of report lines.
 
     Sections: coverage, headline counts, the five-window table, upcoming and
     recent highlights, platform mix and genre mix; each value is display text.
+    The date's calendar is written once and every section reads it.
     """
-    calendar = M.release_calendar(S.latest_snapshot(tables.game_snapshots(spark, tables_dir)))
+    history = tables.game_snapshots(spark, tables_dir)
+    calendar = W.publish_table(
+        M.release_calendar(S.latest_snapshot(history, snapshot_date)), f"{new_run_dir(spark, 'digest')}/release_calendar"
+    )
     top = R.top_titles(calendar)
     parts = E.digest_tables(calendar, top)
     sections = [

@@ -8,6 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee import schemas
+from marquee.plans import ingest as I
+from marquee.plans import warehouse as W
+from marquee.session import new_run_dir
 from marquee.sources import pages as P
 from marquee.sources import tables
 
@@ -21,11 +25,6 @@ class LandedFetch:
     checked: DataFrame
     outcomes: DataFrame
 
-    def shaped(self, token: str) -> DataFrame:
-        """Shaped rows of the dates that pass the fetch and record checks."""
-        loadable = P.loadable_records(self.checked, self.outcomes)
-        return P.shape_records(loadable, P.run_id_for(F.col("snapshot_date"), token))
-
 
 def landed_fetch(pages: DataFrame, max_pages: int = P.MAX_PAGES) -> LandedFetch:
     """Apply the stop rules, parse reached records and decide each date's outcome."""
@@ -71,23 +70,30 @@ def snapshot_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.snapshot_window(P.landed_dates(tables.catalog_pages(spark, tables_dir)))
 
 
+def shaped_records(pages: DataFrame, token: str) -> DataFrame:
+    """Typed snapshot rows of the reached records of every date that passes the checks.
+
+    Records are parsed once, into a written table that both the checks and the rows read.
+    """
+    reached, staged = I.stage_records(pages, W.Warehouse(new_run_dir(pages.sparkSession, "records")), token)
+    loadable = P.loadable_records(staged, P.date_outcomes(pages, reached, staged))
+    return loadable.select(*schemas.SNAPSHOT_COLUMNS)
+
+
 def shape_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed snapshot rows of the reached records of every loadable landed date."""
-    return _fetch(spark, tables_dir).shaped(uuid.uuid4().hex)
+    """Typed snapshot rows of every loadable landed date."""
+    return shaped_records(tables.catalog_pages(spark, tables_dir), uuid.uuid4().hex)
 
 
 def union_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent and upcoming records of each fetch together, repeats kept."""
-    shaped = _fetch(spark, tables_dir).shaped(uuid.uuid4().hex)
-    recent = shaped.where(F.col("segment") == "recent")
-    upcoming = shaped.where(F.col("segment") == "upcoming")
-    return recent.unionByName(upcoming).select("snapshot_date", "segment", "page_number", "game_id")
+    both = shape_records(spark, tables_dir).where(F.col("segment").isin("recent", "upcoming"))
+    return both.select("snapshot_date", "segment", "page_number", "game_id")
 
 
 def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested record values of reached records serialized as canonical JSON text."""
-    shaped = _fetch(spark, tables_dir).shaped(uuid.uuid4().hex)
-    return shaped.select(
+    return shape_records(spark, tables_dir).select(
         "snapshot_date",
         "segment",
         "page_number",

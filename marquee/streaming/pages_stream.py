@@ -3,13 +3,13 @@
 Landed pages arrive as Parquet files in a landing folder (one row per page,
 the ``catalog_pages`` shape).  Each micro-batch:
 
-1. stores its pages under ``landed_pages/batch_id=N`` (overwritten on a replay
-   of the same batch, so a page is never counted twice);
+1. stores its pages by date under ``landed_pages/batch_id=N`` (overwritten on a
+   replay of the same batch, so a page is never counted twice);
 2. takes a baseline of the snapshot-table rows of every date the stream has
    not touched before, once, before anything of that date is rewritten;
 3. re-runs the ingestion rules for the dates the batch touched, over every
    page of those dates stored so far (a re-landed copy replaces the earlier
-   one by the latest-copy rule);
+   one by the latest-copy rule); only the partitions of those dates are read;
 4. puts a date that now fails validation back to its baseline, so a date that
    passed on partial pages and fails once all its pages are in ends as a
    one-shot load would leave it.
@@ -22,6 +22,7 @@ pages (run ids aside).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,12 +77,14 @@ class PagesStreamSink:
             F.col("batch_id") < batch_id
         ).select("snapshot_date", "had_rows")
 
-    def _take_baseline(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
+    def _take_baseline(self, spark: SparkSession, touched: list[dt.date], batch_id: int) -> None:
         marker_dir = f"{self.baseline_store}/dates/batch_id={batch_id}"
         if _path_exists(spark, f"{marker_dir}/_SUCCESS"):
             return  # a replay: the baseline of this batch was taken before any write
-        new_dates = touched.join(self._baselined_dates(spark, batch_id), "snapshot_date", "left_anti")
-        current = W.read_snapshots(spark, self.wh).join(F.broadcast(new_dates), "snapshot_date", "left_semi")
+        known = {row["snapshot_date"] for row in self._baselined_dates(spark, batch_id).collect()}
+        new = [date for date in touched if date not in known]
+        new_dates = spark.createDataFrame([(date,) for date in new], "snapshot_date date")
+        current = W.read_snapshots(spark, self.wh).where(F.col("snapshot_date").isin(new))
         current.write.mode("overwrite").parquet(f"{self.baseline_store}/rows/batch_id={batch_id}")
         stored = spark.read.schema(schemas.GAME_SNAPSHOTS).parquet(f"{self.baseline_store}/rows/batch_id={batch_id}")
         had = stored.groupBy("snapshot_date").agg(F.lit(True).alias("had_rows"))
@@ -106,15 +109,15 @@ class PagesStreamSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.pages_store}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{self.pages_store}/batch_id={batch_id}")
         stored = spark.read.schema(_with_batch_id(schemas.CATALOG_PAGES)).parquet(self.pages_store)
-        touched = (
-            stored.where(F.col("batch_id") == batch_id).select("snapshot_date").distinct().checkpoint(eager=True)
-        )
-        if touched.isEmpty():
+        # Calendar days: few however many pages a batch holds.
+        dates = stored.where((F.col("batch_id") == batch_id) & F.col("snapshot_date").isNotNull())
+        touched = [row["snapshot_date"] for row in dates.select("snapshot_date").distinct().collect()]
+        if not touched:
             return
         self._take_baseline(spark, touched, batch_id)
-        pages = stored.where(F.col("batch_id") <= batch_id).join(F.broadcast(touched), "snapshot_date", "left_semi")
+        pages = stored.where((F.col("batch_id") <= batch_id) & F.col("snapshot_date").isin(touched))
         result = I.ingest_pages(pages.drop("batch_id"), self.wh, token=f"{self.token}-{batch_id}")
         failed = result.summary.where(F.col("status") == "failed").select("snapshot_date")
         if not failed.isEmpty():

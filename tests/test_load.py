@@ -123,13 +123,11 @@ def test_publish_replaces_in_full(spark, small_dir):
     assert sorted(map(tuple, top_mart.collect()), key=repr) == sorted(map(tuple, top.collect()), key=repr)
 
 
-def test_full_refresh_publishes_when_gate_passes(spark, small_dir):
+def test_full_refresh_publishes_nothing_when_gate_fails(spark, small_dir):
     wh = _fresh(spark, small_dir)
-    result = E.full_refresh(pages_frame(spark), wh)
+    # The pages hold a title without a name.
+    result = E.full_refresh(pages_frame(spark), wh, snapshot_date=D1)
     s = result.summary.first()
     assert s.dates_loaded == 1 and s.rows_loaded == 7
-    assert s.published == (s.gate_failures == 0)
-    if s.published:
-        assert s.csv_rows == s.calendar_rows
-        for name in E.DIGEST_TABLES:
-            spark.read.parquet(wh.digest(name)).count()
+    assert s.gate_failures > 0 and not s.published and s.csv_rows is None
+    assert not any(os.path.exists(f"{wh.root}/{name}") for name in ("marts", "exports", "digest"))

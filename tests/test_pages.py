@@ -94,7 +94,7 @@ def test_rejects(fetch):
 
 
 def test_shaped_records(fetch):
-    rows = {r.game_id: r for r in fetch.shaped("t1").collect()}
+    rows = {r.game_id: r for r in page_jobs.shaped_records(fetch.pages, "t1").collect()}
     assert set(rows) == {101, 102, 103, 201, 202, 301, 402}
     odd = rows[301]
     assert odd.name is None and odd.rating == 3.5 and odd.added == 7
@@ -113,8 +113,7 @@ def test_shaped_name_absent_is_unknown(spark):
     rows = [(1, D1, 1, "recent", 1, "f", dt.datetime(2026, 11, 1), json.dumps({"next": None, "results": [rec]}))]
     from marquee import schemas
 
-    fetch = page_jobs.landed_fetch(spark.createDataFrame(rows, schemas.CATALOG_PAGES))
-    r = fetch.shaped("t").first()
+    r = page_jobs.shaped_records(spark.createDataFrame(rows, schemas.CATALOG_PAGES), "t").first()
     assert r.name == P.UNKNOWN_TITLE and r.released is None and r.tba is False
     assert r.platforms_json == "[]" and r.esrb_rating_json is None
 
