@@ -24,6 +24,8 @@ SIMILARITY = 0.8
 SHINGLE_BYTES = 8
 #: A pair at similarity 0.8 shares one of 9 bands of 4 values with probability 0.991, at 0.85 with 0.999.
 BANDS, BAND_VALUES = 9, 4
+#: Characters of paired lines that a worker compares at once.
+PAIR_CHARS = 1_000_000
 
 _FACTORS = np.random.default_rng(11).integers(1 << 20, 1 << 32, BANDS * BAND_VALUES, dtype=np.uint32) | np.uint32(1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -86,19 +88,40 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def similarities(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Exact Jaccard similarity of the shingle sets of each two lines; 0 where neither has a shingle."""
+    numbers, texts = pd.factorize(np.concatenate([left, right]))
+    lines = [t.encode() for t in texts]
+    sizes = np.array([len(x) for x in lines])
+    runs = np.maximum(sizes - SHINGLE_BYTES + 1, 0)
+    places = _spans(np.cumsum(sizes) - sizes, runs)
+    data = np.frombuffer(b"".join(lines) + bytes(SHINGLE_BYTES - 1), np.uint8)
+    codes, _ = pd.factorize(byte_shingles(data)[places])
+    # A set's members carry its number in the high half.
+    members = np.sort(np.repeat(np.arange(len(lines)), runs) << 32 | codes)
+    members = members[np.diff(members, prepend=-1) != 0]
+    counts = np.bincount(members >> 32, minlength=len(lines))
+    # Both sets of a pair side by side, under the pair's number: what is there twice is shared.
+    sets = np.stack([numbers[: len(left)], numbers[len(left) :]], axis=1).ravel()
+    pair = np.repeat(np.arange(len(sets)) // 2, counts[sets])
+    held = np.sort(pair << 32 | members[_spans(np.cumsum(counts) - counts, counts, sets)] & 0xFFFFFFFF)
+    shared = np.bincount(held[1:][held[1:] == held[:-1]] >> 32, minlength=len(left))
+    return shared / np.maximum(counts[sets].reshape(-1, 2).sum(axis=1) - shared, 1)
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """All positions of the chosen spans, one span after another."""
+    starts, lengths = starts[chosen], lengths[chosen]
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def _similar(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Exact similarity of each pair of lines."""
+    """Exact similarity of each pair of lines, for about ``PAIR_CHARS`` characters at once."""
     for part in parts:
-        sets = {t: np.unique(byte_shingles(np.frombuffer(t.encode(), np.uint8))) for t in {*part["left"], *part["right"]}}
-        found = []
-        for left, right in zip(part["left"], part["right"]):
-            a, b = sets[left], sets[right]
-            if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-                found.append(0.0)
-            else:
-                shared = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
-                found.append(shared / (len(a) + len(b) - shared))
-        yield part[["a", "b"]].assign(similarity=found)
+        ends = (part["left"].str.len() + part["right"].str.len()).cumsum()
+        for _, some in part.groupby(ends // PAIR_CHARS):
+            found = similarities(some["left"].to_numpy(object), some["right"].to_numpy(object))
+            yield some[["a", "b"]].assign(similarity=found)
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -138,3 +138,17 @@ def test_odd_and_no_rows(spark):
     assert left.count() == len(ODD) and set(left.columns) == set(odd.columns)
     for apply in (weighted_dedup.near_classes, weighted_dedup.drop_near_duplicates, line_dedup.drop_repeated_lines, license_scan.find_notices):
         assert apply(odd.limit(0)).count() == 0
+
+
+def test_line_similarities_equal_those_of_plain_sets():
+    # Made-up lines: repeats, odd scripts, a long run of one letter, and lines too short for a shingle.
+    lines = ["the quick brown fox jumps", "the quick brown fox jumped", "naïve 中文字 text here", "a" * 5000, "a" * 9, "short", ""]
+    pairs = [(a, b) for a in lines for b in lines]
+
+    def shingles(line):
+        data = line.encode()
+        return {data[i : i + 8] for i in range(len(data) - 7)}
+
+    want = [len(shingles(a) & shingles(b)) / max(1, len(shingles(a) | shingles(b))) for a, b in pairs]
+    left, right = (np.array(side, object) for side in zip(*pairs))
+    assert line_dedup.similarities(left, right).tolist() == want
