@@ -123,7 +123,8 @@ def near_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFr
     )
     words = texts.select("doc_id", F.xxhash64("text").alias("text_id"), near.hashed_words(F.col("text")).alias("words"))
     signed = stage(words.mapInArrow(_sign, "doc_id long, text_id long, bands array<long>"), "signatures")
-    pairs = stage(near.candidate_pairs(signed), "pairs")
+    crowds = near.crowds(signed)
+    pairs = stage(near.first_pairs(crowds), "pairs")
 
     # Only one document of each text in question is read again.
     asked = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
@@ -134,7 +135,8 @@ def near_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFr
     met = met.join(sets.select(F.col("text_id").alias("b"), F.col("shingles").alias("right")), "b")
     shared = F.size(F.array_intersect("left", "right"))
     links = met.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("sum"))
-    linked = near.components(links.where(F.col("shared") >= similarity * (F.col("sum") - F.col("shared"))))
+    links = links.where(F.col("shared") / (F.col("sum") - F.col("shared")) >= similarity)
+    linked = near.classes(crowds, links, sets, np.asarray, similarity)
 
     named = signed.groupBy("doc_id").agg(F.min("text_id").alias("text_id")).join(linked, "text_id", "left")
     named = named.select("doc_id", F.coalesce("class_id", "text_id").alias("of"))

@@ -68,6 +68,33 @@ def test_document_classes_equal_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_copies_edited_separately_join_their_base(spark):
+    base = prose(7, 104).split()
+    chosen = random.Random(8)
+    copies = []
+    for i in range(400):
+        words = list(base)
+        for at in chosen.sample(range(len(base)), 2):
+            words[at] = f"edit{i}"
+        copies.append(" ".join(words))
+    rows = [(i, t, "en", "a") for i, t in enumerate([*copies, " ".join(base)])]
+    assert {r["class_id"] for r in weighted_dedup.near_classes(frame(spark, rows)).collect()} == {0}
+
+
+@pytest.mark.parametrize("few", [2, 16, 1000])
+def test_links_among_texts_equal_all_pairs(monkeypatch, few):
+    monkeypatch.setattr(near, "FEW", few)
+    monkeypatch.setattr(near, "COLUMNS_AT_ONCE", 50)
+    chosen = np.random.default_rng(3)
+    sets = [np.setdiff1d(np.arange(k % 4 * 60, k % 4 * 60 + 90), chosen.integers(0, 300, 40)) for k in range(60)]
+    names = np.arange(60) * 7
+    below = dict(zip(*near.links_among(names, sets, 0.8)[::-1]))
+    plain = [set(s.tolist()) for s in sets]
+    expected = _classes(list(range(60)), lambda a, b: _jaccard(plain[a], plain[b]) >= 0.8)
+    assert {i: below.get(i * 7, i * 7) // 7 for i in range(60)} == expected
+    assert 1 < len(set(expected.values())) < 60
+
+
 def test_signature_estimates_probability_jaccard():
     random_ = np.random.default_rng(1)
     hashes = random_.integers(1, 2**63, 300, dtype=np.uint64)
