@@ -115,6 +115,10 @@ def _spans(starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray | slice =
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
+def _shingle_set(line: str) -> np.ndarray:
+    return np.unique(byte_shingles(np.frombuffer(line.encode(), np.uint8)))
+
+
 def _similar(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Exact similarity of each pair of lines, for about ``PAIR_CHARS`` characters at once."""
     for part in parts:
@@ -138,7 +142,8 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     signed = stage(texts.mapInArrow(_sign, "doc_id long, line int, text_id long, bands array<long>"), "lines")
     first = signed.groupBy("text_id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
     first = stage(first, "distinct-lines")
-    pairs = stage(near.candidate_pairs(signed), "line-pairs")
+    crowds = near.crowds(signed)
+    pairs = stage(near.first_pairs(crowds), "line-pairs")
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct().join(first, "text_id")
     wanted = asked.groupBy("first.doc_id").agg(F.collect_set(F.struct("first.line", "text_id")).alias("wanted"))
@@ -148,7 +153,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     met = pairs.join(held.select(F.col("text_id").alias("a"), F.col("text").alias("left")), "a")
     met = met.join(held.select(F.col("text_id").alias("b"), F.col("text").alias("right")), "b")
     links = met.mapInPandas(_similar, "a long, b long, similarity double").where(F.col("similarity") >= similarity)
-    linked = near.components(links)
+    linked = near.classes(crowds, links, held, _shingle_set, similarity)
 
     # Only linked lines need their class's first line; all others keep their own first copy.
     members = linked.join(first.select("text_id", "first"), "text_id")

@@ -32,20 +32,6 @@ def hashed_words(text: Column, separator: str = r"\s+") -> Column:
     return F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), ""), lambda w: F.xxhash64(w))
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of texts that share a band, from ``text_id`` and ``bands``.
-
-    A band held by many texts pairs each of them with its lowest and its highest id only, so
-    pairs grow with the rows, never with the square of a group. Members of one group all meet
-    the same two texts, which is enough to join them.
-    """
-    keyed = signed.select("text_id", F.explode("bands").alias("band"))
-    ends = keyed.groupBy("band").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low < high")
-    met = keyed.join(ends, "band").select("text_id", F.explode(F.array("low", "high")).alias("other"))
-    ordered = met.where("text_id <> other").select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b"))
-    return ordered.distinct()
-
-
 def crowds(signed: DataFrame) -> DataFrame:
     """The texts of each band that several share, from ``text_id`` and ``bands``, with two of them to meet first.
 

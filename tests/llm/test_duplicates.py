@@ -125,6 +125,27 @@ def test_line_classes_equal_all_pairs(spark):
         assert row["text"] == "\n".join(lines[d, n] for n in range(7) if (d, n) not in found)
 
 
+def _changed(line: str, at: int) -> str:
+    return line[:at] + "#" + line[at + 1 :]
+
+
+def test_lines_edited_separately_join_their_base(spark):
+    base = prose(5, 40)[:107]
+    lines = [_changed(base, i % 91 + 8).replace("#", chr(0x30 + i // 91)) for i in range(300)] + [base]
+    removed = line_dedup.repeated_lines(frame(spark, [(1, "\n".join(lines), "en", "a")])).collect()
+    assert [(x["line"], x["kept_line"]) for r in removed for x in r["removed"]] == [(i, 0) for i in range(1, 301)]
+
+
+def test_near_equal_lines_of_one_template_are_found(spark):
+    template = prose(6, 40)[:92]
+    lines = [template + prose(100 + i, 12)[:22] for i in range(3000)]
+    # The first 200 lines come again with one letter changed.
+    lines += [_changed(lines[i], 10 + i % 70) for i in range(200)]
+    documents = frame(spark, [(d, "\n".join(lines[d * 100 : d * 100 + 100]), "en", "a") for d in range(32)])
+    found = {r["doc_id"] * 100 + x["line"]: x["kept_doc_id"] * 100 + x["kept_line"] for r in line_dedup.repeated_lines(documents).collect() for x in r["removed"]}
+    assert found == {3000 + i: i for i in range(200)}
+
+
 def test_sketches_are_exact_below_their_size_and_close_above(spark):
     texts = [prose(1, 90), _edited(prose(1, 90), 3), "", prose(2, 5000), prose(2, 4000)]
     rows = frame(spark, [(i, t, "en", "a") for i, t in enumerate(texts)])
