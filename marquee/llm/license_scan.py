@@ -1,13 +1,14 @@
 """Finding licence notices in texts, whole or lightly edited.
 
-Texts are read in overlapping windows twice as long as a notice, so each occurrence lies
-wholly inside one. MinHash bands of one value each retrieve the notices that a window may
-hold; the exact share of the notice's word shingles found there decides.
+Sixteen MinHash values of a notice name shingles of it that are looked up in every text. Where
+one stands, the exact share of the notice's word shingles decides, in overlapping windows
+twice as long as the notice, so each occurrence lies wholly inside one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,51 +46,65 @@ NOTICES = {
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
-#: A window with 0.8 of a notice resembles it by 0.36 or more (it has at most 2.2 times the
-#: shingles in all), so one of 16 single-value bands agrees with probability 0.999.
-BANDS = 16
+#: MinHash values of a notice. A copy that holds 0.8 of its shingles lacks all of these once in 10**11 times.
+VALUES = 16
 #: What parts words: everything but letters and digits, so layout and marks do not matter.
 _BETWEEN = r"[^\p{L}\p{N}]+"
 
-_SEEDS = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
+_SEEDS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64))
+
+
+class _Match(NamedTuple):
+    """Shingles of one notice found in one window of a text."""
+
+    notice: int
+    share: float
+    word: int
+    places: np.ndarray
+    found: np.ndarray
 
 
 class _Notices:
-    """Notices of one length class with their band values."""
-
-    def __init__(self, found: list[tuple[str, np.ndarray]]) -> None:
-        self.names = [name for name, _ in found]
-        self.shingles = [np.unique(s) for _, s in found]
-        self.step = max(len(s) for _, s in found)
-        self.values = np.array([[mixed(s ^ seed).min() for seed in _SEEDS] for s in self.shingles])
-
-
-def _classes(words: Mapping[str, list[int]]) -> list[_Notices]:
-    """Notices whose shingle counts share a power of two are sought together."""
-    by_length: dict[int, list] = {}
-    for name, hashes in words.items():
-        shingles = shingle_hashes(np.array(hashes, np.int64).view(np.uint64), SHINGLE_WORDS)
-        if len(shingles):
-            by_length.setdefault(len(shingles).bit_length(), []).append((name, shingles))
-    return [_Notices(found) for found in by_length.values()]
-
-
-def _matches(shingles: np.ndarray, notices: _Notices) -> dict[str, tuple[float, int]]:
-    """Best share found of every notice in one text, and the word where its window starts."""
-    starts = np.arange(0, len(shingles), notices.step)
-    hit = np.zeros((len(notices.names), len(starts)), bool)
-    for band, seed in enumerate(_SEEDS):
-        lowest = np.minimum.reduceat(mixed(shingles ^ seed), starts)
-        lowest[:-1] = np.minimum(lowest[:-1], lowest[1:])
-        hit |= notices.values[:, band, None] == lowest
-    best: dict[str, tuple[float, int]] = {}
-    for notice, window in zip(*np.nonzero(hit)):
-        low = int(starts[window])
-        wanted = notices.shingles[notice]
-        share = float(np.isin(wanted, shingles[low : low + 2 * notices.step]).mean())
-        if share >= CONTAINED and share > best.get(notices.names[notice], (0.0, 0))[0]:
-            best[notices.names[notice]] = (share, low)
-    return best
+    """The shingles of all notices, and which of them to look up."""
+
+    def __init__(self, words: Mapping[str, list[int]]) -> None:
+        hashed = {name: np.unique(shingle_hashes(np.array(w, np.int64).view(np.uint64), SHINGLE_WORDS)) for name, w in words.items()}
+        self.names = [name for name, s in hashed.items() if len(s)]
+        self.shingles = [hashed[name] for name in self.names]
+        self.holders: dict[int, list[int]] = {}
+        for notice, s in enumerate(self.shingles):
+            for key in {int(s[mixed(s ^ seed).argmin()]) for seed in _SEEDS}:
+                self.holders.setdefault(key, []).append(notice)
+        self.keys = np.array(sorted(self.holders), np.uint64)
+
+    def matches(self, shingles: np.ndarray) -> list[_Match]:
+        """Every window of a text that holds enough of a notice."""
+        if not len(self.keys):
+            return []
+        near = self.keys[np.minimum(np.searchsorted(self.keys, shingles), len(self.keys) - 1)]
+        met = {notice for key in set(shingles[near == shingles].tolist()) for notice in self.holders[key]}
+        matches = []
+        for notice in sorted(met):
+            wanted = self.shingles[notice]
+            size = len(wanted)
+            places = np.flatnonzero(np.isin(shingles, wanted))
+            blocks = np.unique(places // size)
+            for block in np.union1d(blocks, np.maximum(blocks - 1, 0)).tolist():
+                low, high = np.searchsorted(places, [block * size, (block + 2) * size])
+                if high - low >= CONTAINED * size:
+                    found = np.unique(shingles[places[low:high]])
+                    if len(found) / size >= CONTAINED:
+                        matches.append(_Match(notice, len(found) / size, block * size, places[low:high], found))
+        return matches
+
+    def best(self, shingles: np.ndarray) -> dict[str, tuple[float, int]]:
+        """Best share found of every notice in one text, and the word where its window starts."""
+        best: dict[str, tuple[float, int]] = {}
+        for match in self.matches(shingles):
+            name = self.names[match.notice]
+            if match.share > best.get(name, (0.0, 0))[0]:
+                best[name] = (match.share, match.word)
+        return best
 
 
 def find_notices(documents: DataFrame, notices: Mapping[str, str] | None = None) -> DataFrame:
@@ -104,7 +119,7 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] | None = None)
     spark = documents.sparkSession
     named = spark.createDataFrame(list((notices or NOTICES).items()), "name string, text string")
     hashes = named.select("name", hashed_words(F.lower("text"), _BETWEEN).alias("words")).collect()
-    classes = _classes({row["name"]: row["words"] for row in hashes})
+    known = _Notices({row["name"]: row["words"] for row in hashes})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,9 +129,8 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] | None = None)
             for i, doc in enumerate(batch.column("doc_id").to_pylist()):
                 shingles = shingle_hashes(words[ends[i] : ends[i + 1]], SHINGLE_WORDS)
                 if len(shingles):
-                    for known in classes:
-                        for name, (share, word) in sorted(_matches(shingles, known).items()):
-                            rows.append({"doc_id": doc, "license": name, "share": share, "word": word})
+                    for name, (share, word) in sorted(known.best(shingles).items()):
+                        rows.append({"doc_id": doc, "license": name, "share": share, "word": word})
             yield pa.RecordBatch.from_pylist(rows, schema=_FOUND)
 
     words = documents.select(

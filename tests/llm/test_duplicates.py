@@ -178,6 +178,13 @@ def test_notices_are_found_anywhere(spark):
     assert 4900 < min(found)["word"] + 60 and min(found)["word"] <= 5000
 
 
+def test_short_notices_are_found_beside_long_ones(spark):
+    notices = {"short": prose(1, 20), "long": prose(2, 35)}
+    rows = [(i, f"{prose(10 + i, i % 90)} {notices['short']} {prose(9000 + i, 60)}", "en", "a") for i in range(4000)]
+    found = license_scan.find_notices(frame(spark, rows), notices)
+    assert found.where("license = 'short' and share = 1").count() == len(rows)
+
+
 def test_odd_and_no_rows(spark):
     odd = frame(spark, ODD)
     classes = {r["doc_id"]: r["class_id"] for r in weighted_dedup.near_classes(odd).collect()}
