@@ -35,6 +35,30 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
         " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
     ),
+    "GPL-2.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
+        " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"
+    ),
+    "GPL-1.0": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
+        " License as published by the Free Software Foundation; either version 1, or (at your option) any later version"
+    ),
+    "AGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public"
+        " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
+    ),
+    "LGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public"
+        " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
+    ),
+    "LGPL-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public"
+        " License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"
+    ),
+    "LGPL-2.0": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public"
+        " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"
+    ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
         " following conditions are met"
@@ -100,20 +124,34 @@ class _Notices:
     def best(self, shingles: np.ndarray) -> dict[str, tuple[float, int]]:
         """Best share found of every notice in one text, and the word where its window starts."""
         best: dict[str, tuple[float, int]] = {}
-        for match in self.matches(shingles):
+        matches = self.matches(shingles)
+        for match in matches:
             name = self.names[match.notice]
-            if match.share > best.get(name, (0.0, 0))[0]:
+            if match.share > best.get(name, (0.0, 0))[0] and not any(self._explains(other, match) for other in matches):
                 best[name] = (match.share, match.word)
         return best
 
+    def _explains(self, other: _Match, match: _Match) -> bool:
+        """Whether a notice of similar length matches better at the same place and has all that was found of this one."""
+        mine, its = self.shingles[match.notice], self.shingles[other.notice]
+        return (
+            (other.share, len(its)) > (match.share, len(mine))
+            and other.notice != match.notice
+            and 2 * len(mine) >= len(its)
+            and other.places[0] <= match.places[-1]
+            and match.places[0] <= other.places[-1]
+            and bool(np.isin(match.found, its).all())
+        )
+
 
 def find_notices(documents: DataFrame, notices: Mapping[str, str] | None = None) -> DataFrame:
     """Licence notices in the whole texts of ``documents`` (``doc_id``, ``text``).
 
     One row per document and notice of which at least 0.8 of the five-word shingles stand
     together: ``doc_id``, ``license``, ``share`` (the best found) and ``word``, where that window
-    starts (from 0). A notice that contains a shorter one reports both. Case and punctuation do
-    not count. Null, empty and unlicensed texts give no rows; repeated rows repeat theirs; other
+    starts (from 0). Of notices that differ in a few words, only the one that matches a place best is
+    reported there; a notice that contains one of less than half its length reports both. Case and
+    punctuation do not count. Null, empty and unlicensed texts give no rows; repeated rows repeat theirs; other
     columns are ignored. ``notices`` names the wordings to seek; each should have five words.
     """
     spark = documents.sparkSession

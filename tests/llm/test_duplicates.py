@@ -178,6 +178,15 @@ def test_notices_are_found_anywhere(spark):
     assert 4900 < min(found)["word"] + 60 and min(found)["word"] <= 5000
 
 
+def test_related_licences_are_told_apart(spark):
+    names = ["GPL-1.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0"]
+    texts = [f"{prose(i, 50)} {license_scan.NOTICES[name]}. {prose(9 + i, 50)}" for i, name in enumerate(names)]
+    # Two licences one after the other are both there.
+    texts.append(f"{license_scan.NOTICES['GPL-2.0']}. {license_scan.NOTICES['GPL-3.0']}.")
+    found = license_scan.find_notices(frame(spark, [(i, t, "en", "a") for i, t in enumerate(texts)])).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [*enumerate(names), (7, "GPL-2.0"), (7, "GPL-3.0")]
+
+
 def test_short_notices_are_found_beside_long_ones(spark):
     notices = {"short": prose(1, 20), "long": prose(2, 35)}
     rows = [(i, f"{prose(10 + i, i % 90)} {notices['short']} {prose(9000 + i, 60)}", "en", "a") for i in range(4000)]
