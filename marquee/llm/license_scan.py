@@ -7,7 +7,9 @@ twice as long as the notice, so each occurrence lies wholly inside one.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -18,54 +20,11 @@ from pyspark.sql import functions as F
 from marquee.llm.near import hashed_words
 from marquee.llm.weighted_dedup import mixed, shingle_hashes
 
-#: Public licence notices as authors are told to write them.
-NOTICES = {
-    "Apache-2.0 (short)": "Licensed under the Apache License, Version 2.0",
-    "Apache-2.0": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the'
-        " License. You may obtain a copy of the License at"
-    ),
-    "MIT (short)": "Released under the MIT License",
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-        " documentation files, to deal in the Software without restriction"
-    ),
-    "GPL-3.0 (short)": "licensed under the GNU General Public License, version 3",
-    "GPL-3.0": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
-    ),
-    "GPL-2.0": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"
-    ),
-    "GPL-1.0": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation; either version 1, or (at your option) any later version"
-    ),
-    "AGPL-3.0": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public"
-        " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
-    ),
-    "LGPL-3.0": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public"
-        " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
-    ),
-    "LGPL-2.1": (
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public"
-        " License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"
-    ),
-    "LGPL-2.0": (
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public"
-        " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-        " following conditions are met"
-    ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
+_TEXTS = Path(__file__).parent / "licenses"
+#: Public licence notices as authors are told to write them, licence titles, and whole licence texts.
+#: A long text is only there if its close relatives are too; others are known by title.
+NOTICES: dict[str, str] = json.loads((_TEXTS / "notices.json").read_text("utf-8")) | {
+    f"{path.stem} (text)": path.read_text("utf-8") for path in sorted(_TEXTS.glob("*.txt"))
 }
 
 SHINGLE_WORDS = 5

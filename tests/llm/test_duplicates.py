@@ -187,6 +187,14 @@ def test_related_licences_are_told_apart(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [*enumerate(names), (7, "GPL-2.0"), (7, "GPL-3.0")]
 
 
+def test_every_known_licence_is_found_under_its_name(spark):
+    names = sorted(license_scan.NOTICES)
+    rows = [(i, f"{prose(i, 40)}\n{license_scan.NOTICES[name]}\n{prose(900 + i, 40)}", "en", "a") for i, name in enumerate(names)]
+    found = {(r["doc_id"], r["license"]) for r in license_scan.find_notices(frame(spark, rows)).collect()}
+    assert [name for i, name in enumerate(names) if (i, name) not in found] == []
+    assert {"ISC (text)", "Unlicense (text)", "EPL-2.0", "CC-BY-SA-4.0", "CC-BY-NC-SA-4.0"} <= set(names)
+
+
 def test_short_notices_are_found_beside_long_ones(spark):
     notices = {"short": prose(1, 20), "long": prose(2, 35)}
     rows = [(i, f"{prose(10 + i, i % 90)} {notices['short']} {prose(9000 + i, 60)}", "en", "a") for i in range(4000)]
