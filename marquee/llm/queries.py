@@ -12,6 +12,8 @@ from marquee.llm import (
     line_quality,
     mixing,
     packing,
+    ranked_search,
+    token_counts,
     token_store,
     toxicity,
     vector_search,
@@ -91,6 +93,17 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_store.read_tokens(spark, path)
 
 
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best documents for each benchmark item, to find passages that leaked into the corpus."""
+    return ranked_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_counts.add_token_counts(documents, tokenizer_path("byte_bpe_50k.json")).drop("text")
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-equal documents that each document belongs to."""
     return weighted_dedup.near_classes(_table(spark, tables_dir, "documents"))

@@ -24,7 +24,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def join_small(rows: DataFrame, side: DataFrame, on: str, how: str) -> DataFrame:
+def join_small(rows: DataFrame, side: DataFrame, on: str | list[str], how: str) -> DataFrame:
     """Join a staged ``side`` whose rows are a few numbers or short lists each.
 
     A counted side of at most ``BROADCAST_ROWS`` is broadcast, so the large rows
