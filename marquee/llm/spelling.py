@@ -212,12 +212,12 @@ def variants(documents: DataFrame, min_letters: int = 6, min_count: int = 5, rat
         F.when(is_form, -F.col("best.less")).alias("form_n"),
     )
     rows = stage(rows, "word-forms")
-    # Counts grow by ``ratio`` with every step to a form; each join doubles the steps taken.
-    steps = math.log(max(rows.agg(F.max("n")).first()[0] or 1, 1) / min_count, ratio)
-    roots = rows.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
-    for _ in range(math.ceil(math.log2(max(steps, 1))) + 1 if steps >= 1 else 0):
+    # Counts grow by ``ratio`` with every step to a form, so few steps lead to a root; each round doubles those taken.
+    steps = int(math.log((rows.agg(F.max("n")).first()[0] or min_count) / min_count, ratio) + 1)
+    roots = stage(rows.where("form IS NOT NULL").select("word", F.col("form").alias("root")), "word-roots")
+    for _ in range((steps - 1).bit_length()):
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = roots.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
+        roots = stage(roots.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "word-roots")
     return rows.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -105,6 +105,10 @@ class ToxicityModel:
         pooled = np.maximum.reduceat(held, starts, axis=0)
         return np.maximum(pooled + self.bias, 0) @ self.out[:-1] + self.out[-1]
 
+    def forget(self) -> None:
+        """Drop the words kept from scored texts."""
+        self._words, self._vectors = _Words(), None
+
     def score(self, texts: list[str]) -> np.ndarray:
         """Scores from 0 to 1, where ``labelled.CUT`` best parts toxic from clean texts."""
         if self.calibration is None:
@@ -197,7 +201,7 @@ def train(rows: pd.DataFrame, share: float, epochs: int = 5, seed: int = 5) -> T
         if own["label"].nunique() == 2 and len(own) >= 40:
             fitted = labelled.Calibration.fit(own["score"].to_numpy(), own["label"].to_numpy(), share)
             model.thresholds[lang] = float(np.clip(fitted.cut, 0.5, 0.9))
-    model._words, model._vectors = _Words(), None
+    model.forget()
     return model
 
 
@@ -218,8 +222,12 @@ def score(documents: DataFrame, model: ToxicityModel, to: str = "toxicity") -> D
 
     @F.pandas_udf("double")
     def scored(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for part in parts:
-            yield pd.Series(shared.value.score(part.tolist()))
+        try:
+            for part in parts:
+                yield pd.Series(shared.value.score(part.tolist()))
+        finally:
+            # Workers outlive their task; later stages need the memory.
+            shared.value.forget()
 
     return documents.withColumn(to, scored(F.col("text").cast("string")))
 
@@ -233,6 +241,10 @@ def threshold(model: ToxicityModel):
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` without those that the model rejects at the threshold of their language."""
-    rows = documents.select("text", "lang", F.struct("*").alias("row"))
-    return score(rows, model, "toxicity").where(F.col("toxicity") < threshold(model)).select("row.*")
+    """``documents`` without those that the model rejects at the threshold of their language.
+
+    Null and empty texts are scored like any other, and kept unless the model finds them toxic.
+    """
+    # A name that no column has: each text then lies in a row once.
+    name = max(documents.columns, key=len) + "_toxicity"
+    return score(documents, model, name).where(F.col(name) < threshold(model)).drop(name)
