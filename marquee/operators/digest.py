@@ -7,7 +7,7 @@ calendar once per window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,8 +129,8 @@ def headline_metrics_by_date(calendar: DataFrame) -> DataFrame:
     return agg.select("snapshot_date", *[F.col(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
 
-def headline_metrics(calendar: DataFrame, added_label: str = ADDED_LABEL) -> DataFrame:
-    """One-row digest headline: counts plus the rank-one recent and upcoming titles.
+def headline_metrics(calendar: DataFrame, added_label: str = ADDED_LABEL, by: tuple[str, ...] = ()) -> DataFrame:
+    """Digest headline: counts plus the rank-one recent and upcoming titles, one row in all or per ``by``.
 
     The rank-one titles are found in the same aggregate with ``min_by`` over
     the top-titles orderings, so the calendar is scanned once.
@@ -138,7 +138,7 @@ def headline_metrics(calendar: DataFrame, added_label: str = ADDED_LABEL) -> Dat
     days = F.col("days_from_snapshot")
     last_90 = (F.col("release_bucket") == "recent") & days.between(-90, 0)
     next_90 = (F.col("release_bucket") == "upcoming") & days.between(1, 90)
-    agg = calendar.agg(
+    agg = calendar.groupBy(*by).agg(
         *_headline_counts(),
         F.min_by(F.struct("game_name", "rating"), F.when(last_90, R.recent_rank_key())).alias("_best"),
         F.min_by(F.struct("game_name", "added"), F.when(next_90, R.upcoming_rank_key())).alias("_next"),
@@ -146,6 +146,7 @@ def headline_metrics(calendar: DataFrame, added_label: str = ADDED_LABEL) -> Dat
     best_value = F.col("_best.rating")
     next_value = F.col("_next.added")
     return agg.select(
+        *by,
         *[F.col(c).cast("bigint").alias(c) for c in COUNT_COLUMNS],
         F.when(F.col("_best").isNull(), F.lit(NOT_AVAILABLE))
         .otherwise(F.col("_best.game_name"))
@@ -158,12 +159,12 @@ def headline_metrics(calendar: DataFrame, added_label: str = ADDED_LABEL) -> Dat
     )
 
 
-def upcoming_highlights(top: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` upcoming top titles as report columns."""
+def upcoming_highlights(top: DataFrame, n: int = 5, by: tuple[str, ...] = ()) -> DataFrame:
+    """The first ``n`` upcoming top titles as report columns, after those of ``by``."""
     rows = top.where((F.col("title_group") == R.UPCOMING_GROUP) & (F.col("rank_in_group") <= n))
     return select_report_columns(
         rows,
-        ["rank_in_group", "game_name", "released", "days_from_snapshot", "primary_platform", "genre_names", "added"],
+        [*by, "rank_in_group", "game_name", "released", "days_from_snapshot", "primary_platform", "genre_names", "added"],
         {
             "rank_in_group": "rank",
             "game_name": "title",
@@ -172,19 +173,19 @@ def upcoming_highlights(top: DataFrame, n: int = 5) -> DataFrame:
             "primary_platform": "platform",
             "genre_names": "genres",
         },
-    ).orderBy("rank")
+    ).orderBy(*by, "rank")
 
 
-def recent_highlights(top: DataFrame, n: int = 5) -> DataFrame:
+def recent_highlights(top: DataFrame, n: int = 5, by: tuple[str, ...] = ()) -> DataFrame:
     """The first ``n`` recent top titles as report columns, all-null columns dropped.
 
     Dropping columns needs one small aggregate over at most ``n`` rows to learn
-    which columns hold a value.
+    which columns hold a value.  Tables of several reports (``by``) keep all columns.
     """
     rows = top.where((F.col("title_group") == R.RECENT_GROUP) & (F.col("rank_in_group") <= n))
     table = select_report_columns(
         rows.withColumn("days_since_release", F.abs("days_from_snapshot")),
-        ["rank_in_group", "game_name", "released", "days_since_release", "primary_platform", "genre_names", "rating"],
+        [*by, "rank_in_group", "game_name", "released", "days_since_release", "primary_platform", "genre_names", "rating"],
         {
             "rank_in_group": "rank",
             "game_name": "title",
@@ -193,7 +194,7 @@ def recent_highlights(top: DataFrame, n: int = 5) -> DataFrame:
             "genre_names": "genres",
         },
     )
-    return drop_all_null_columns(table).orderBy("rank")
+    return table.orderBy(*by, "rank") if by else drop_all_null_columns(table).orderBy("rank")
 
 
 def select_report_columns(
@@ -231,25 +232,30 @@ def drop_all_null_columns(df: DataFrame) -> DataFrame:
     return df.select(*keep)
 
 
-def platform_mix(calendar: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` most common primary platforms among titles due in the next 90 days."""
+def platform_mix(calendar: DataFrame, k: int = 5, by: tuple[str, ...] = ()) -> DataFrame:
+    """The ``k`` most common primary platforms among titles due in the next 90 days, in all or per ``by``."""
     sliced = R.slice_release_window(calendar, "upcoming", 1, 90)
-    counts = sliced.groupBy(F.coalesce(F.col("primary_platform"), F.lit("Unknown")).alias("platform")).agg(
-        F.count("*").cast("bigint").alias("titles")
-    )
-    return counts.orderBy(F.col("titles").desc(), F.col("platform").asc()).limit(k)
+    platform = F.coalesce(F.col("primary_platform"), F.lit("Unknown")).alias("platform")
+    return _most_common(sliced.select(*by, platform), "platform", k, by)
 
 
-def genre_mix(calendar: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` most counted genres among titles due in the next 90 days.
+def genre_mix(calendar: DataFrame, k: int = 5, by: tuple[str, ...] = ()) -> DataFrame:
+    """The ``k`` most counted genres among titles due in the next 90 days, in all or per ``by``.
 
     Genres are counted from the comma-joined lists, so a name holding a comma
     counts as its parts.
     """
     sliced = R.slice_release_window(calendar, "upcoming", 1, 90)
-    pieces = sliced.select(F.explode(V.split_labels("genre_names")).alias("genre"))
-    counts = pieces.groupBy("genre").agg(F.count("*").cast("bigint").alias("titles"))
-    return counts.orderBy(F.col("titles").desc(), F.col("genre").asc()).limit(k)
+    return _most_common(sliced.select(*by, F.explode(V.split_labels("genre_names")).alias("genre")), "genre", k, by)
+
+
+def _most_common(labels: DataFrame, label: str, k: int, by: tuple[str, ...]) -> DataFrame:
+    counts = labels.groupBy(*by, label).agg(F.count("*").cast("bigint").alias("titles"))
+    order = [F.col("titles").desc(), F.col(label).asc()]
+    if not by:
+        return counts.orderBy(*order).limit(k)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return counts.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
 def snapshot_coverage(calendar: DataFrame) -> DataFrame:

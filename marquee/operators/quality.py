@@ -2,20 +2,22 @@
 
 Row-level operators return the violating rows (or values) as DataFrames.  The
 summary form returns one row per check, ``(table_name, column_name,
-check_name, failures)``: all not-null and accepted-value counts of a table come
-from one aggregate over it, and only uniqueness and relationship checks move
-keys through a shuffle, after a map-side pre-aggregation by key.
+check_name, failures)``, for a whole table or for each date of it.  It reads every
+relation once: rows turn into short entries (violations, and the keys that uniqueness and
+relationship checks need), and the entries of all relations share one shuffle, after a
+map-side pre-aggregation by key.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHECK_COLUMNS = ["table_name", "column_name", "check_name", "failures"]
-RESULT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint"
 
 
 class QualityGateError(RuntimeError):
@@ -113,74 +115,100 @@ class TableChecks:
     accepted_values: dict[str, list[str]] = field(default_factory=dict)
     #: column -> (parent relation name, parent column)
     relationships: dict[str, tuple[str, str]] = field(default_factory=dict)
+    #: columns of which none may be null; counts the rows, under column ``*``
+    null_keys: list[str] = field(default_factory=list)
+    non_empty: bool = False
 
 
-def run_table_checks(df: DataFrame, spec: TableChecks, relations: dict[str, DataFrame]) -> DataFrame:
-    """Failure counts of every check of ``spec`` on ``df``, one row per check.
+class _Entries:
+    """What each relation's rows contribute, and where each check finds its count.
 
-    Not-null and accepted-value counts share one aggregate over ``df``.
-    Uniqueness counts the distinct non-null values held by more than one row;
-    relationships count the child rows whose key has no parent.
+    Entries belong to numbered domains: one per violation, and one per key column
+    that is unique or refers or is referred to.  ``owner`` marks the column's own rows;
+    others carry the number of the relationship that they are children in.
     """
-    parts: list[DataFrame] = []
-    simple = [F.count_if(F.col(c).isNull()).alias(f"nn_{i}") for i, c in enumerate(spec.not_null)]
-    simple += [
-        F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(values)).alias(f"av_{i}")
-        for i, (c, values) in enumerate(spec.accepted_values.items())
-    ]
-    if simple:
-        counts = df.agg(*simple)
-        entries = [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit("not_null").alias("check_name"),
-                F.col(f"nn_{i}").cast("bigint").alias("failures"),
-            )
-            for i, c in enumerate(spec.not_null)
-        ] + [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit("accepted_values").alias("check_name"),
-                F.col(f"av_{i}").cast("bigint").alias("failures"),
-            )
-            for i, c in enumerate(spec.accepted_values)
-        ]
-        parts.append(
-            counts.select(F.inline(F.array(*entries))).select(
-                F.lit(spec.table_name).alias("table_name"), "column_name", "check_name", "failures"
-            )
-        )
-    for c in spec.unique:
-        repeated = check_unique(df, [c]).agg(F.count("*").cast("bigint").alias("failures"))
-        parts.append(_one_check(repeated, spec.table_name, c, "unique"))
-    for c, (parent_name, parent_col) in spec.relationships.items():
-        orphans = check_relationships(df, c, relations[parent_name], parent_col, "n").agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures")
-        )
-        parts.append(_one_check(orphans, spec.table_name, c, "relationships"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def __init__(self, specs: list[TableChecks]) -> None:
+        self.by_table: dict[str, list[Column]] = defaultdict(list)
+        self.domains: dict[object, int] = {}
+        self.checks: list[Column] = []
+        self.children = 0
+        for spec in specs:
+            for c in spec.not_null:
+                self._violation(spec.table_name, c, "not_null", F.col(c).isNull())
+            for c, values in spec.accepted_values.items():
+                self._violation(spec.table_name, c, "accepted_values", F.col(c).isNotNull() & ~F.col(c).isin(values))
+            if spec.null_keys:
+                self._violation(spec.table_name, "*", "null_keys", ~_all_not_null(spec.null_keys))
+            if spec.non_empty:
+                domain = self._owned(spec.table_name, None)
+                self._check(spec.table_name, "*", "non_empty", F.when(_found(domain, "rows") > 0, 0).otherwise(1))
+            for c in spec.unique:
+                self._check(spec.table_name, c, "unique", _found(self._owned(spec.table_name, c), "repeated"))
+            for c, parent in spec.relationships.items():
+                domain = self._owned(*parent)
+                self.by_table[spec.table_name].append(F.when(F.col(c).isNotNull(), _entry(domain, F.col(c), False, self.children)))
+                self._check(spec.table_name, c, "relationships", _found(domain, f"orphans_{self.children}"))
+                self.children += 1
+
+    def _check(self, table: str, column: str, name: str, failures: Column) -> None:
+        place = [F.lit(v).alias(k) for v, k in zip((table, column, name), CHECK_COLUMNS)]
+        self.checks.append(F.struct(*place, failures.cast("bigint").alias("failures")))
+
+    def _violation(self, table: str, column: str, name: str, violated: Column) -> None:
+        domain = self.domains.setdefault((table, column, name), len(self.domains))
+        self.by_table[table].append(F.when(violated, _entry(domain, F.lit(None), True, -1)))
+        self._check(table, column, name, _found(domain, "rows"))
+
+    def _owned(self, table: str, column: str | None) -> int:
+        if (table, column) not in self.domains:
+            self.domains[table, column] = len(self.domains)
+            key = F.lit(None) if column is None else F.col(column)
+            self.by_table[table].append(_entry(self.domains[table, column], key, True, -1))
+        return self.domains[table, column]
+
+
+def _entry(domain: int, key: Column, owner: bool, child: int) -> Column:
+    return F.struct(
+        F.lit(domain).alias("domain"), key.cast("string").alias("key"), F.lit(owner).alias("owner"), F.lit(child).alias("child")
+    )
 
 
-def _one_check(failures: DataFrame, table: str, column: str, check: str) -> DataFrame:
-    return failures.select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"),
-        "failures",
+def _found(domain: int, measure: str) -> Column:
+    return F.coalesce(F.col("found")[F.lit(domain)][measure], F.lit(0))
+
+
+def run_checks(specs: list[TableChecks], relations: dict[str, DataFrame], by: tuple[str, ...] = ()) -> DataFrame:
+    """Failure counts of all checks of ``specs``, one row per check, with a ``passed`` flag.
+
+    Not-null, accepted-value and null-key checks count the violating rows, uniqueness the
+    distinct non-null values held by more than one row, relationships the child rows whose
+    key has no parent; ``non_empty`` is 1 for a relation without rows.  With ``by``, every
+    relation is checked for each value of those columns apart, as if it held no other rows;
+    values that no relation has a row for are not reported.
+    """
+    entries = _Entries(specs)
+    rows = reduce(
+        DataFrame.unionByName,
+        (
+            relations[name].select(*by, F.explode(F.array_compact(F.array(*own))).alias("e")).select(*by, "e.*")
+            for name, own in entries.by_table.items()
+        ),
     )
+    children = range(entries.children)
+    keyed = rows.groupBy(*by, "domain", "key").agg(
+        F.count_if("owner").alias("own"), *[F.count_if(F.col("child") == i).alias(f"child_{i}") for i in children]
+    )
+    totals = keyed.groupBy(*by, "domain").agg(
+        F.sum("own").alias("rows"),
+        F.count_if((F.col("own") > 1) & F.col("key").isNotNull()).alias("repeated"),
+        *[F.sum(F.when(F.col("own") == 0, F.col(f"child_{i}")).otherwise(0)).alias(f"orphans_{i}") for i in children],
+    )
+    measures = F.struct("rows", "repeated", *[f"orphans_{i}" for i in children])
+    # One short row per domain: a few dozen for each group.
+    found = totals.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("domain", measures))).alias("found"))
+    return with_passed(found.select(*by, F.inline(F.array(*entries.checks))))
 
 
 def with_passed(results: DataFrame) -> DataFrame:
     return results.withColumn("passed", F.col("failures") == 0)
-
-
-def run_checks(specs: list[TableChecks], relations: dict[str, DataFrame]) -> DataFrame:
-    """All checks of ``specs`` as one DataFrame with a ``passed`` flag."""
-    out = None
-    for spec in specs:
-        part = run_table_checks(relations[spec.table_name], spec, relations)
-        out = part if out is None else out.unionByName(part)
-    return with_passed(out)

@@ -41,6 +41,10 @@ GATE_CHECKS = [
 ]
 
 
+#: What the gate also asks of the calendar as a whole.
+CALENDAR_CHECK = Q.TableChecks("release_calendar", null_keys=["game_id", "game_name", "release_bucket"], non_empty=True)
+
+
 def _bridge_checks(name: str, prefix: str) -> Q.TableChecks:
     return Q.TableChecks(
         name,
@@ -105,42 +109,25 @@ DECLARED_CHECKS = [
 ]
 
 
-def gate_relations(latest: DataFrame) -> dict[str, DataFrame]:
-    """The relations the gate reads, built from one date's raw snapshot rows.
+def gate_relations(raw: DataFrame, calendar: DataFrame | None = None, url_prefix: str = S.DEFAULT_URL_PREFIX) -> dict[str, DataFrame]:
+    """The relations the gate reads, built from raw snapshot rows of one or more dates.
 
-    The calendar feeds a dozen checks and the top titles; it is checkpointed
-    once so its JSON columns are parsed once.
+    The calendar feeds most checks and the top titles; unless a stored one is given, it is
+    checkpointed so its JSON columns are parsed once.
     """
-    calendar = M.release_calendar(latest).checkpoint(eager=True)
+    calendar = calendar or M.release_calendar(raw, url_prefix).checkpoint(eager=True)
     return {
-        "latest_snapshot": S.normalize_snapshot(latest),
-        "release_cohorts": M.release_cohorts(latest),
+        "latest_snapshot": S.normalize_snapshot(raw, url_prefix),
+        "release_cohorts": M.release_cohorts(raw, url_prefix),
         "release_calendar": calendar,
         "top_titles": R.top_titles(calendar),
-        "game_platforms": M.game_platforms(latest),
+        "game_platforms": M.game_platforms(raw),
     }
 
 
-def gate_results(relations: dict[str, DataFrame]) -> DataFrame:
+def gate_results(relations: dict[str, DataFrame], by: tuple[str, ...] = ()) -> DataFrame:
     """The gate's 26 checks: 24 column checks plus calendar non-empty and null keys."""
-    calendar = relations["release_calendar"]
-    whole_table = calendar.agg(
-        F.when(F.count("*") == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("non_empty"),
-        F.count_if(
-            F.col("game_id").isNull() | F.col("game_name").isNull() | F.col("release_bucket").isNull()
-        ).cast("bigint").alias("null_keys"),
-    ).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("non_empty").alias("check_name"), F.col("non_empty").alias("failures")),
-                F.struct(F.lit("null_keys").alias("check_name"), F.col("null_keys").alias("failures")),
-            )
-        )
-    ).select(
-        F.lit("release_calendar").alias("table_name"), F.lit("*").alias("column_name"), "check_name", "failures"
-    )
-    checks = Q.run_checks(GATE_CHECKS, relations).drop("passed").unionByName(whole_table)
-    return Q.with_passed(checks)
+    return Q.run_checks([*GATE_CHECKS, CALENDAR_CHECK], relations, by)
 
 
 def enforce_gate(results: DataFrame) -> list:

@@ -20,6 +20,7 @@ from marquee.plans import ingest as I
 from marquee.plans import refresh as E
 from marquee.plans import warehouse as W
 from marquee.session import new_run_dir
+from marquee.sources import pages as P
 from marquee.sources import tables
 
 
@@ -41,6 +42,22 @@ def ingest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.summary.select(*I.SUMMARY_COLUMNS)
 
 
+def load_page_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load recorded page folders, each on its own; one summary row per folder."""
+    wh = W.Warehouse(new_run_dir(spark, "folders"))
+    pages = P.folder_pages(tables.page_folders(spark, tables_dir))
+    summary = I.ingest_pages(pages, wh, load=I.BY_FOLDER).summary
+    return summary.select(
+        F.col("snapshot_date").alias("as_of_date"),
+        F.col("shard_id").alias("folder_id"),
+        "status",
+        "failure",
+        "rows_loaded",
+        "pages_fetched",
+        "segments_fetched",
+    )
+
+
 def load_snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot table after loading the landed pages."""
     wh, _ = _load(spark, tables_dir)
@@ -50,7 +67,7 @@ def load_snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger transitions one load appends."""
     _, result = _load(spark, tables_dir)
-    return result.transitions
+    return result.transitions.select(*I.TRANSITION_COLUMNS)
 
 
 LEDGER_AFTER_LOAD_COLUMNS = [
@@ -106,8 +123,10 @@ def rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the calendar and top-titles marts of the newest date, replacing them; count them back."""
     wh = W.Warehouse(new_run_dir(spark, "marts"))
-    calendar = M.release_calendar(S.latest_snapshot(tables.game_snapshots(spark, tables_dir)))
-    calendar_mart, top_mart = E.publish_marts(calendar, R.top_titles(calendar), wh)
+    history = tables.game_snapshots(spark, tables_dir)
+    as_of = E.newest_date(history)
+    calendar = M.release_calendar(S.snapshot_for_date(history, as_of))
+    calendar_mart, top_mart = E.publish_marts(calendar, R.top_titles(calendar), wh, as_of)
     counts = calendar_mart.agg(F.count("*").alias("c")).crossJoin(top_mart.agg(F.count("*").alias("t")))
     return counts.select(
         F.inline(
@@ -135,6 +154,14 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.full_refresh(tables.catalog_pages(spark, tables_dir), wh).summary
 
 
+def backfill_reports(
+    spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """Publish the reports of archived snapshot dates, all of them unless bounded; one row per date."""
+    wh = W.Warehouse(new_run_dir(spark, "backfill"))
+    return E.refresh_dates(tables.snapshot_archive(spark, tables_dir), wh, first, last).summary
+
+
 # -- the digest as one report ------------------------------------------------------------
 
 REPORT_SCHEMA = "section string, position int, item string, value string"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,28 +15,10 @@ from marquee.sources import pages as P
 from marquee.sources import tables
 
 
-@dataclass
-class LandedFetch:
-    """The landed pages of every snapshot date and what the fetch rules make of them."""
-
-    pages: DataFrame
-    reached: DataFrame
-    checked: DataFrame
-    outcomes: DataFrame
-
-
-def landed_fetch(pages: DataFrame, max_pages: int = P.MAX_PAGES) -> LandedFetch:
-    """Apply the stop rules, parse reached records and decide each date's outcome."""
-    # Reached pages are page metadata (a few bytes per page) that three later
-    # steps read; checkpointing them parses the page envelopes once.
-    reached = P.bound_pages(pages, max_pages).checkpoint(eager=True)
-    checked = P.with_record_checks(P.reached_records(pages, reached))
-    outcomes = P.date_outcomes(pages, reached, checked)
-    return LandedFetch(pages, reached, checked, outcomes)
-
-
-def _fetch(spark: SparkSession, tables_dir: str) -> LandedFetch:
-    return landed_fetch(tables.catalog_pages(spark, tables_dir))
+def check_landed(pages: DataFrame, load: I.Load = I.BY_DATE) -> I.CheckedPages:
+    """What the rules make of landed pages, checked in a new folder that also holds the quarantine."""
+    wh = W.Warehouse(new_run_dir(pages.sparkSession, "checked-pages"))
+    return I.check_pages(pages, wh, uuid.uuid4().hex, load=load)
 
 
 def read_json_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,19 +51,21 @@ def snapshot_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.snapshot_window(P.landed_dates(tables.catalog_pages(spark, tables_dir)))
 
 
-def shaped_records(pages: DataFrame, token: str) -> DataFrame:
+def shaped_records(pages: DataFrame) -> DataFrame:
     """Typed snapshot rows of the reached records of every date that passes the checks.
 
-    Records are parsed once, into a written table that both the checks and the rows read.
+    Repeated ids are kept: a unique key refuses them only when they are written.
     """
-    reached, staged = I.stage_records(pages, W.Warehouse(new_run_dir(pages.sparkSession, "records")), token)
-    loadable = P.loadable_records(staged, P.date_outcomes(pages, reached, staged))
-    return loadable.select(*schemas.SNAPSHOT_COLUMNS)
+    checked = check_landed(pages)
+    fine = checked.outcomes.where(F.col("failure").isNull() | (F.col("failure") == P.DUPLICATE_KEY))
+    # One row per landed snapshot date (a calendar day): small by construction.
+    rows = checked.staged.join(F.broadcast(fine.select("snapshot_date")), "snapshot_date", "left_semi")
+    return rows.select(*schemas.SNAPSHOT_COLUMNS)
 
 
 def shape_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed snapshot rows of every loadable landed date."""
-    return shaped_records(tables.catalog_pages(spark, tables_dir), uuid.uuid4().hex)
+    return shaped_records(tables.catalog_pages(spark, tables_dir))
 
 
 def union_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,6 +89,15 @@ def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every reason a landed date cannot load (quarantine of rejected pages and records)."""
-    fetch = _fetch(spark, tables_dir)
-    return P.ingest_rejects(fetch.pages, fetch.reached, fetch.checked)
+    """Every reason a landed date cannot load; the rejected pages and records go to quarantine."""
+    return check_landed(tables.catalog_pages(spark, tables_dir)).rejects
+
+
+def unreadable_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every number in recorded page folders that cannot be read, with its place and text.
+
+    All folders count, also those that do not load for other reasons.
+    """
+    pages = P.folder_pages(tables.page_folders(spark, tables_dir))
+    records = P.with_record_checks(P.reached_records(pages, P.bound_pages(pages)))
+    return P.unreadable_numbers(records).withColumnsRenamed({"snapshot_date": "as_of_date", "shard_id": "folder_id"})

@@ -3,15 +3,17 @@
 Layout under a root folder (a shared file system or object store path)::
 
     game_snapshots/snapshot_date=YYYY-MM-DD/   Parquet, one partition per date
-    load_runs/                                 Parquet, append-only ledger log
-    marts/release_calendar/, marts/top_titles/ Parquet, replaced in full
+    folder_snapshots/snapshot_date=.../shard_id=.../   the same rows of recorded folders, one partition each
+    load_runs/                                 Parquet, append-only ledger log, one folder per append
+    ledger_claims/                             who owns which ledger positions
     exports/game_release_calendar_YYYY-MM-DD.csv/
-    digest/<table>/                            Parquet, replaced in full
+    versions/, manifests/                      published marts, exports and digests (see ``publication``)
 
 Loads replace whole date partitions with dynamic partition overwrite, so a
 rerun never appends to a date and other dates are never touched.  The ledger
 is never updated in place: each state change of a run is a new row, and the
-current state is derived from the log.
+current state is derived from the log.  Loads of different dates may write at the
+same time: each replaces its own partitions and claims its ledger positions first.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee import schemas
-from marquee.sources import tables
+from marquee.sources import files, tables
 
 
 @dataclass(frozen=True)
@@ -36,15 +39,24 @@ class Warehouse:
     def snapshots(self) -> str:
         return f"{self.root}/game_snapshots"
 
+    @property
+    def folder_snapshots(self) -> str:
+        return f"{self.root}/folder_snapshots"
+
+    @property
+    def ledger_claims(self) -> str:
+        return f"{self.root}/ledger_claims"
+
     @property
     def ledger(self) -> str:
         return f"{self.root}/load_runs"
 
-    def mart(self, name: str) -> str:
-        return f"{self.root}/marts/{name}"
+    @property
+    def manifests(self) -> str:
+        return f"{self.root}/manifests"
 
-    def digest(self, name: str) -> str:
-        return f"{self.root}/digest/{name}"
+    def version(self, name: str) -> str:
+        return f"{self.root}/versions/{name}"
 
     def staging(self, token: str) -> str:
         return f"{self.root}/_staging/{token}"
@@ -68,53 +80,74 @@ def read_snapshots(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.read.schema(schemas.GAME_SNAPSHOTS).parquet(wh.snapshots).select(*schemas.SNAPSHOT_COLUMNS)
 
 
+def read_folder_snapshots(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Snapshot rows loaded from recorded folders, each with its folder's number as ``shard_id``."""
+    schema = T.StructType([*schemas.GAME_SNAPSHOTS.fields, T.StructField("shard_id", T.LongType())])
+    return spark.read.schema(schema).parquet(wh.folder_snapshots).select(*schemas.SNAPSHOT_COLUMNS, "shard_id")
+
+
 def write_snapshot(records: DataFrame, wh: Warehouse) -> None:
-    """Replace the partitions of the dates present in ``records``; leave every other date.
+    """Replace the partitions of the dates present in ``records``; leave every other date."""
+    replace_partitions(records.select(*schemas.SNAPSHOT_COLUMNS), wh.snapshots, "snapshot_date")
 
-    Rows are range-partitioned on ``(snapshot_date, game_id)`` before the
-    write: each task covers few dates, so few files are written, and a date
+
+def replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
+    """Replace the partitions of ``path`` that ``rows`` have rows for, each as a whole.
+
+    Rows are range-partitioned on the keys and ``game_id`` before the write:
+    each task covers few partitions, so few files are written, and one
     holding a large share of the rows is split over several tasks instead of
     landing in one.  Inside each file rows are sorted by release date, so
     Parquet min/max statistics let release-window filters skip row groups.
     """
-    (
-        _clustered(records.select(*schemas.SNAPSHOT_COLUMNS))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(wh.snapshots)
-    )
+    writer = _clustered(rows, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*keys).parquet(path)
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange("snapshot_date", "game_id").sortWithinPartitions(
-        "snapshot_date", "released"
-    )
+def _clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.repartitionByRange(*keys, "game_id").sortWithinPartitions(*keys, "released")
 
 
 # -- run ledger ----------------------------------------------------------------------------
 
 
 def read_ledger(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.schema(schemas.LOAD_RUNS).parquet(wh.ledger)
+    return spark.read.schema(schemas.LOAD_RUNS).option("recursiveFileLookup", True).parquet(wh.ledger)
+
 
+def append_ledger(rows: DataFrame, wh: Warehouse) -> DataFrame:
+    """Append transitions to the ledger, numbered, and return them; existing rows are never rewritten.
+
+    Positions are claimed first and rows go to a folder of their own, so appends at the same
+    time neither share a position nor disturb each other.
+    """
+    rows = rows.checkpoint(eager=True)
+    first = claim_positions(rows.sparkSession, wh, rows.count())
+    numbered = number_transitions(rows, first).select(*[f.name for f in schemas.LOAD_RUNS.fields])
+    return publish_table(numbered, f"{wh.ledger}/from-{first}")
 
-def append_ledger(rows: DataFrame, wh: Warehouse) -> None:
-    """Append ledger transitions; existing rows are never rewritten."""
-    rows.select(*[f.name for f in schemas.LOAD_RUNS.fields]).write.mode("append").parquet(wh.ledger)
 
+def claim_positions(spark: SparkSession, wh: Warehouse, count: int) -> int:
+    """Claim ``count`` ledger positions in a row and return the first.
 
-def next_log_id(spark: SparkSession, wh: Warehouse) -> int:
-    """The next free ledger position (one small aggregate over the ledger)."""
-    top = read_ledger(spark, wh).agg(F.max("log_id")).first()[0]
-    return 1 if top is None else int(top) + 1
+    A claim is a file named by its first position that holds the one after its last. Everyone
+    tries for the position after the last claim, and only one can create that file.
+    """
+    while True:
+        claims = files.names(spark, wh.ledger_claims)
+        if claims:
+            first = int(files.read(spark, f"{wh.ledger_claims}/{max(claims, key=int)}"))
+        else:
+            started = files.names(spark, wh.ledger)
+            first = 1 + (read_ledger(spark, wh).agg(F.max("log_id")).first()[0] or 0 if started else 0)
+        if count == 0 or files.write_new(spark, f"{wh.ledger_claims}/{first}", str(first + count)):
+            return first
 
 
 def number_transitions(rows: DataFrame, first_log_id: int) -> DataFrame:
     """Give ledger rows consecutive positions from ``first_log_id``, in date order.
 
-    ``rows`` holds one transition per loaded date, a small table bounded by
-    the number of landed dates.
+    ``rows`` holds one narrow transition per load.
     """
     w = Window.orderBy("snapshot_date", "run_id")
     return rows.withColumn("log_id", (F.row_number().over(w) + F.lit(first_log_id - 1)).cast("bigint"))
@@ -145,12 +178,12 @@ def bootstrap(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
     """
     history = tables.game_snapshots(spark, tables_dir)
     (
-        _clustered(history)
+        _clustered(history, "snapshot_date")
         .write.mode("overwrite")
         .partitionBy("snapshot_date")
         .parquet(wh.snapshots)
     )
-    tables.load_runs(spark, tables_dir).write.mode("overwrite").parquet(wh.ledger)
+    tables.load_runs(spark, tables_dir).write.mode("overwrite").parquet(f"{wh.ledger}/history")
 
 
 # -- marts, exports and digest tables -------------------------------------------------------
@@ -162,28 +195,35 @@ def publish_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: White space is kept, a null is an empty field, quotes are doubled.
+CSV_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "dateFormat": "yyyy-MM-dd",
+}
+
+
 def write_calendar_csv(export: DataFrame, order: list, path: str) -> int:
     """Write export rows as CSV in ``order`` and return the number of data rows.
 
     The output is a folder of part files whose names follow the global sort
-    order; each part starts with the header line.  A null is an empty field,
-    fields holding a comma, quote or line break are quoted with doubled
-    quotes, and white space is kept as it is.  Rows are counted by an
+    order; each part starts with the header line.  Rows are counted by an
     observation of the write itself, not by a second pass.
     """
     seen = Observation("calendar_csv")
     # Observed above the sort: the sort's sampling job must not count rows too.
     ordered = export.orderBy(*order).observe(seen, F.count(F.lit(1)).alias("rows"))
-    (
-        ordered.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
+    ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return int(seen.get["rows"])
+
+
+def write_dated_csv(export: DataFrame, order: list, path: str) -> None:
+    """Write the export rows of many dates as CSV, each date in ``order`` in a folder ``day=YYYY-MM-DD``."""
+    dated = export.withColumn("day", F.col("snapshot_date"))
+    ordered = dated.repartitionByRange("day", *order).sortWithinPartitions("day", *order)
+    ordered.write.options(**CSV_OPTIONS).partitionBy("day").csv(path)

@@ -84,9 +84,15 @@ CATALOG_PAGES = T.StructType(
     ]
 )
 
-#: The page envelope as the list API returns it.  Records stay VARIANT so that
-#: an absent key can be told apart from an explicit JSON null.
-PAGE_ENVELOPE = "struct<count: bigint, next: string, previous: string, results: array<variant>>"
+#: Files of recorded page folders, one row per file.
+PAGE_FOLDERS = T.StructType(
+    [
+        T.StructField("as_of_date", T.DateType()),
+        T.StructField("folder_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
 
 #: Nested arrays read from the snapshot's JSON text columns, only the fields used.
 PLATFORM_ELEMENTS = (

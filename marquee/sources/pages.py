@@ -26,12 +26,19 @@ ENVELOPE_SCHEMA = "array<struct<count: variant, next: variant, results: string>>
 SEQUENCE = ["snapshot_date", "shard_id", "segment"]
 PAGE = SEQUENCE + ["page_number"]
 
+#: What is loaded or refused as a whole: all landed pages of a date, or one recorded folder.
+DATE_LOAD = ("snapshot_date",)
+FOLDER_LOAD = ("snapshot_date", "shard_id")
+
 #: Pages a fetch reads per sequence, and the label of a title without a name.
 MAX_PAGES = 3
 UNKNOWN_TITLE = "Unknown title"
 
 SEGMENTS = ("recent", "upcoming")
 
+#: What a page file that lies flat in its folder is called; any other file is no page.
+FLAT_NAME_PATTERN = r"^(recent|upcoming)_page_([1-9][0-9]*)\.json\z"
+
 FILE_NAME_PATTERN = r"(?:(\d{4}-\d{2}-\d{2})/shard=(\d+)/)?(recent|upcoming)_page_(\d+)\.json$"
 
 
@@ -52,10 +59,9 @@ def landed_files(
     from the arguments.  A page file that cannot be placed fails the query.
     """
     raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*_page_*.json")
-        .text(root)
+        .text(root, wholetext=True)
         .select(
             F.col("value").alias("body"),
             F.col("_metadata.file_path").alias("path"),
@@ -82,6 +88,42 @@ def landed_files(
     )
 
 
+def folder_files(spark: SparkSession, folder: str, as_of_date: dt.date, folder_id: int) -> DataFrame:
+    """The files directly in one recorded folder, each whole, for :func:`folder_pages`.
+
+    The as-of date and the folder's number come from the caller, not from the path.
+    Files in folders below it are not read.
+    """
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(
+        F.lit(as_of_date).cast("date").alias("as_of_date"),
+        F.lit(folder_id).cast("bigint").alias("folder_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("body"),
+    )
+
+
+def folder_pages(files: DataFrame) -> DataFrame:
+    """The page files of recorded folders, in the shape of landed pages.
+
+    ``files`` has ``as_of_date``, ``folder_id``, ``file_name`` and ``body``. A page is called
+    ``{segment}_page_{n}.json``. Notes, backup copies and other files become rows without page
+    number and body, which no rule reaches; so a folder without pages is still known. The
+    folder takes the place of the shard.
+    """
+    part = lambda i: F.nullif(F.regexp_extract("file_name", FLAT_NAME_PATTERN, i), F.lit(""))
+    return files.select(
+        F.xxhash64("as_of_date", "folder_id", "file_name").alias("page_id"),
+        F.col("as_of_date").alias("snapshot_date"),
+        F.col("folder_id").alias("shard_id"),
+        part(1).alias("segment"),
+        part(2).try_cast("int").alias("page_number"),
+        "file_name",
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        F.when(part(1).isNotNull(), F.col("body")).alias("body"),
+    )
+
+
 def parse_envelope(pages: DataFrame) -> DataFrame:
     """Add the parsed envelope of each page body.
 
@@ -93,14 +135,16 @@ def parse_envelope(pages: DataFrame) -> DataFrame:
     """
     parsed = pages.withColumn("_env", F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ENVELOPE_SCHEMA))
     first = F.get("_env", F.lit(0))
+    # Pages are often only counted, which needs no text of their records.
+    result_count = F.coalesce(F.json_array_length(first["results"]), F.lit(0))
     good = F.coalesce((F.size("_env") == 1) & first.isNotNull(), F.lit(False))
     results = F.coalesce(F.from_json(first["results"], "array<string>"), F.array().cast("array<string>"))
-    next_text = F.try_variant_get(first["next"], "$", "string")
+    next_text = F.when(F.schema_of_variant(first["next"]) == "STRING", F.try_variant_get(first["next"], "$", "string"))
     return parsed.select(
         *[c for c in pages.columns],
         (~good).alias("is_corrupt"),
         F.when(good, results).alias("results"),
-        F.when(good, F.size(results)).cast("int").alias("result_count"),
+        F.when(good, result_count).cast("int").alias("result_count"),
         F.when(good, F.coalesce(next_text != F.lit(""), F.lit(False))).alias("has_next"),
         F.when(good, F.try_variant_get(first["count"], "$", "bigint")).alias("count"),
     )
@@ -238,16 +282,16 @@ def landed_dates(pages: DataFrame) -> DataFrame:
     return pages.select("snapshot_date").distinct()
 
 
-def fetch_stats(pages: DataFrame, reached: DataFrame) -> DataFrame:
-    """Per landed date: reached pages holding records, segments with records, records."""
+def fetch_stats(pages: DataFrame, reached: DataFrame, load: tuple[str, ...] = DATE_LOAD) -> DataFrame:
+    """Per load (a landed date unless told otherwise): reached pages holding records, segments with records, records."""
     good = reached.where(~F.col("is_corrupt") & (F.col("result_count") > 0))
-    stats = good.groupBy("snapshot_date").agg(
+    stats = good.groupBy(*load).agg(
         F.count("*").cast("bigint").alias("pages_fetched"),
         F.count_distinct("segment").cast("int").alias("segments_fetched"),
         F.sum("result_count").cast("bigint").alias("records"),
     )
-    return landed_dates(pages).join(stats, "snapshot_date", "left").select(
-        "snapshot_date",
+    return pages.select(*load).distinct().join(stats, list(load), "left").select(
+        *load,
         F.coalesce("pages_fetched", F.lit(0)).cast("bigint").alias("pages_fetched"),
         F.coalesce("segments_fetched", F.lit(0)).cast("int").alias("segments_fetched"),
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
@@ -313,19 +357,67 @@ def record_released_ok(record: Column) -> Column:
     return ~_present(rv) | (is_text & (text == F.lit(""))) | valid_date
 
 
+#: The record's numbers, and how text may spell them; outer white space is allowed.
+_INTEGER, _DECIMAL = r"[+-]?[0-9]+", r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+NUMBERS = {"rating": ("double", _DECIMAL), "ratings_count": ("int", _INTEGER), "metacritic": ("int", _INTEGER), "added": ("int", _INTEGER)}
+
+
+def _as_text(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "string")
+
+
+def number_readable(record: Column, key: str) -> Column:
+    """True when a number is absent, null, a JSON number, or text that spells one."""
+    value, (_, spelled) = _field(record, key), NUMBERS[key]
+    kind = F.schema_of_variant(value)
+    text = F.regexp_replace(_as_text(value), V.UNICODE_EDGE_SPACE, "")
+    is_number = kind.isin(*_INTEGRAL_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+    return ~_present(value) | is_number | ((kind == "STRING") & text.rlike(f"^({spelled})$"))
+
+
+def record_number(record: Column, key: str) -> Column:
+    """A number in its column's type; null when it is absent, null or unreadable."""
+    value, (data_type, _) = _field(record, key), NUMBERS[key]
+    text = F.regexp_replace(_as_text(value), V.UNICODE_EDGE_SPACE, "")
+    is_text = F.schema_of_variant(value) == "STRING"
+    return F.when(
+        number_readable(record, key), F.when(is_text, text.try_cast(data_type)).otherwise(F.try_variant_get(value, "$", data_type))
+    )
+
+
+def record_unreadable(record: Column) -> Column:
+    """The record's numbers that cannot be read: ``field`` and ``value_text``, the text unchanged."""
+
+    def entry(key: str) -> Column:
+        value = _field(record, key)
+        text = F.when(F.schema_of_variant(value) == "STRING", _as_text(value)).otherwise(F.to_json(value))
+        return F.when(~number_readable(record, key), F.struct(F.lit(key).alias("field"), text.alias("value_text")))
+
+    return F.array_compact(F.array(*map(entry, NUMBERS)))
+
+
 def with_record_checks(records: DataFrame) -> DataFrame:
-    """Add ``game_id`` and the two record validity flags."""
+    """Add ``game_id``, whether ``released`` is valid, and the ``unreadable`` numbers."""
     r = F.col("record")
     return records.select(
         "*",
         record_game_id(r).alias("game_id"),
         record_released_ok(r).alias("released_ok"),
+        record_unreadable(r).alias("unreadable"),
+    )
+
+
+def unreadable_numbers(records: DataFrame) -> DataFrame:
+    """One row per unreadable number of checked records, with its place (``record_number`` counts from 1)."""
+    place = (F.col("record_index") + 1).cast("int").alias("record_number")
+    return records.select(*PAGE, place, "game_id", F.inline("unreadable")).select(
+        *PAGE, "record_number", "field", "game_id", "value_text"
     )
 
 
-def run_id_for(snapshot_date: Column, token: str) -> Column:
-    """A UUID-formatted run id, the same on every recomputation for one (token, date)."""
-    h = F.sha2(F.concat(F.lit(token), F.lit("/"), snapshot_date.cast("string")), 256)
+def run_id_for(token: str, *load: Column | str) -> Column:
+    """A UUID-formatted run id, the same on every recomputation for one token and load."""
+    h = F.sha2(F.concat_ws("/", F.lit(token), *(F.col(c).cast("string") if isinstance(c, str) else c.cast("string") for c in load)), 256)
     return F.concat_ws(
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
     )
@@ -338,7 +430,7 @@ def shape_records(
 
     ``name``: absent gives ``Unknown title``, JSON null stays null.  ``tba``:
     null or absent is false.  Numbers given as numeric text are read as
-    numbers.  Nested values are serialized as JSON text; null or absent arrays
+    numbers, unreadable ones as null.  Nested values are serialized as JSON text; null or absent arrays
     become ``'[]'``, a null rating object stays null.  Columns named in
     ``keep`` are carried after the 21.
     """
@@ -348,9 +440,6 @@ def shape_records(
     def as_text(key: str) -> Column:
         return F.try_variant_get(_field(r, key), "$", "string")
 
-    def as_num(key: str, data_type: str) -> Column:
-        return F.try_variant_get(_field(r, key), "$", data_type)
-
     d = F.col("snapshot_date")
     return checked.select(
         "snapshot_date",
@@ -365,12 +454,12 @@ def shape_records(
         .otherwise(F.try_variant_get(name_v, "$", "string"))
         .alias("name"),
         record_released(r).alias("released"),
-        F.coalesce(as_num("tba", "boolean"), F.lit(False)).alias("tba"),
+        F.coalesce(F.try_variant_get(_field(r, "tba"), "$", "boolean"), F.lit(False)).alias("tba"),
         as_text("updated").alias("updated_at"),
-        as_num("rating", "double").alias("rating"),
-        as_num("ratings_count", "int").alias("ratings_count"),
-        as_num("metacritic", "int").alias("metacritic"),
-        as_num("added", "int").alias("added"),
+        record_number(r, "rating").alias("rating"),
+        record_number(r, "ratings_count").alias("ratings_count"),
+        record_number(r, "metacritic").alias("metacritic"),
+        record_number(r, "added").alias("added"),
         J.canonical_json(_field(r, "platforms"), "[]").alias("platforms_json"),
         J.canonical_json(_field(r, "genres"), "[]").alias("genres_json"),
         J.canonical_json(_field(r, "stores"), "[]").alias("stores_json"),
@@ -382,86 +471,69 @@ def shape_records(
 
 # -- validation ---------------------------------------------------------------------------
 
-#: Per-date failures, in the order they are reported.
+#: Failures of a load, in the order they are reported.
 EMPTY_FETCH = "empty_fetch"
 CORRUPT_PAGE = "corrupt_page"
 BAD_RECORD = "bad_record"
 DUPLICATE_KEY = "duplicate_key"
 
 
-def ingest_rejects(pages: DataFrame, reached: DataFrame, checked: DataFrame) -> DataFrame:
-    """Every reason a landed date cannot load, one row per problem.
+def repeated_ids(records: DataFrame, load: tuple[str, ...] = DATE_LOAD) -> DataFrame:
+    """The game ids found on several records of one load."""
+    found = records.where(F.col("game_id").isNotNull()).groupBy(*load, "game_id").agg(F.count("*").alias("_n"))
+    return found.where(F.col("_n") > 1).drop("_n")
+
+
+def ingest_rejects(
+    pages: DataFrame, reached: DataFrame, records: DataFrame, repeated: DataFrame, load: tuple[str, ...] = DATE_LOAD
+) -> DataFrame:
+    """Every reason a load is refused, one row per problem.
 
     ``corrupt_page`` per reached corrupt page; ``missing_id`` per reached
     record whose id is no integer; ``bad_released`` per record whose released
-    is not null, empty or ISO; ``duplicate_id`` once per id repeated within a
-    date; ``empty_fetch`` per date without records.
+    is not null, empty or ISO; ``duplicate_id`` once per repeated id (see
+    :func:`repeated_ids`); ``empty_fetch`` per load without records.
     """
-    cols = ["snapshot_date", "shard_id", "segment", "page_number", "game_id", "problem"]
-    null_long = F.lit(None).cast("bigint")
-    corrupt = reached.where(F.col("is_corrupt")).select(
-        *PAGE, null_long.alias("game_id"), F.lit("corrupt_page").alias("problem")
-    )
-    missing = checked.where(F.col("game_id").isNull()).select(
-        *PAGE, null_long.alias("game_id"), F.lit("missing_id").alias("problem")
-    )
-    bad_released = checked.where(~F.col("released_ok")).select(
-        *PAGE, "game_id", F.lit("bad_released").alias("problem")
-    )
-    duplicates = (
-        checked.where(F.col("game_id").isNotNull())
-        .groupBy("snapshot_date", "game_id")
-        .agg(F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(
-            "snapshot_date",
-            null_long.alias("shard_id"),
-            F.lit(None).cast("string").alias("segment"),
-            F.lit(None).cast("int").alias("page_number"),
-            "game_id",
-            F.lit("duplicate_id").alias("problem"),
-        )
-    )
-    with_records = checked.select("snapshot_date").distinct()
-    empty = landed_dates(pages).join(with_records, "snapshot_date", "left_anti").select(
-        "snapshot_date",
-        null_long.alias("shard_id"),
-        F.lit(None).cast("string").alias("segment"),
-        F.lit(None).cast("int").alias("page_number"),
-        null_long.alias("game_id"),
-        F.lit("empty_fetch").alias("problem"),
+    columns = [*PAGE, "game_id"]
+
+    def problems(rows: DataFrame, problem: str) -> DataFrame:
+        """Rows of the common shape; what a problem has no place for is null."""
+        return rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast(_PLACE[c]).alias(c) for c in columns), F.lit(problem).alias("problem"))
+
+    # One pass over the records: a record can have both problems.
+    bad = F.array(F.when(F.col("game_id").isNull(), "missing_id"), F.when(~F.col("released_ok"), "bad_released"))
+    bad_records = records.select(*columns, F.explode(F.array_compact(bad)).alias("problem"))
+    seen = reached.where(F.col("result_count") > 0).select(*load).distinct()
+    return (
+        problems(reached.where(F.col("is_corrupt")), "corrupt_page")
+        .unionByName(bad_records)
+        .unionByName(problems(repeated, "duplicate_id"))
+        .unionByName(problems(pages.select(*load).distinct().join(seen, list(load), "left_anti"), "empty_fetch"))
     )
-    out = corrupt.unionByName(missing).unionByName(bad_released).unionByName(duplicates).unionByName(empty)
-    return out.select(*cols)
 
 
-def date_outcomes(pages: DataFrame, reached: DataFrame, checked: DataFrame) -> DataFrame:
-    """Per landed date: its first failure (or null) and its fetch counts.
+_PLACE = {"snapshot_date": "date", "shard_id": "bigint", "segment": "string", "page_number": "int", "game_id": "bigint"}
+
+
+def load_outcomes(
+    pages: DataFrame, reached: DataFrame, records: DataFrame, repeated: DataFrame, load: tuple[str, ...] = DATE_LOAD
+) -> DataFrame:
+    """Per load: its first failure (or null), its fetch counts and how many ids repeat.
 
     ``failure`` is ``empty_fetch`` without records, else ``corrupt_page``, else
-    ``bad_record``, else ``duplicate_key`` when a game id repeats.  Counts are
-    those of :func:`fetch_stats`.
+    ``bad_record`` when ``records`` has a ``rejected`` one, else ``duplicate_key``
+    when a game id repeats.  Counts are those of :func:`fetch_stats`.
     """
-    stats = fetch_stats(pages, reached)
-    corrupt_dates = reached.where(F.col("is_corrupt")).groupBy("snapshot_date").agg(
-        F.lit(True).alias("_corrupt")
-    )
-    record_flags = checked.groupBy("snapshot_date").agg(
-        F.count_if(F.col("game_id").isNull() | ~F.col("released_ok")).alias("_bad"),
-        (F.count("game_id") - F.count_distinct("game_id")).alias("_dup"),
-    )
-    joined = stats.join(corrupt_dates, "snapshot_date", "left").join(record_flags, "snapshot_date", "left")
+    corrupt = reached.groupBy(*load).agg(F.bool_or("is_corrupt").alias("_corrupt"))
+    rejected = records.groupBy(*load).agg(F.bool_or("rejected").alias("_rejected"))
+    duplicates = repeated.groupBy(*load).agg(F.count("*").alias("duplicate_ids"))
+    joined = fetch_stats(pages, reached, load)
+    for side in (corrupt, rejected, duplicates):
+        joined = joined.join(side, list(load), "left")
     failure = (
         F.when(F.col("records") == 0, F.lit(EMPTY_FETCH))
-        .when(F.coalesce("_corrupt", F.lit(False)), F.lit(CORRUPT_PAGE))
-        .when(F.coalesce("_bad", F.lit(0)) > 0, F.lit(BAD_RECORD))
-        .when(F.coalesce("_dup", F.lit(0)) > 0, F.lit(DUPLICATE_KEY))
+        .when(F.col("_corrupt"), F.lit(CORRUPT_PAGE))
+        .when(F.col("_rejected"), F.lit(BAD_RECORD))
+        .when(F.col("duplicate_ids") > 0, F.lit(DUPLICATE_KEY))
     )
-    return joined.select("snapshot_date", failure.alias("failure"), "pages_fetched", "segments_fetched", "records")
-
-
-def loadable_records(checked: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Records of dates that pass the fetch checks (duplicate keys are still included)."""
-    ok = outcomes.where(F.col("failure").isNull() | (F.col("failure") == DUPLICATE_KEY)).select("snapshot_date")
-    # One row per landed snapshot date (a calendar day): small by construction.
-    return checked.join(F.broadcast(ok), "snapshot_date", "left_semi")
+    return joined.select(*load, failure.alias("failure"), "pages_fetched", "segments_fetched", "records", "duplicate_ids")

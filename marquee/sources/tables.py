@@ -10,12 +10,14 @@ GAME_SNAPSHOTS = "game_snapshots"
 CATALOG_PAGES = "catalog_pages"
 LOAD_RUNS = "load_runs"
 SNAPSHOT_ARCHIVE = "snapshot_archive"
+PAGE_FOLDERS = "page_folders"
 
 _SCHEMAS = {
     GAME_SNAPSHOTS: schemas.GAME_SNAPSHOTS,
     CATALOG_PAGES: schemas.CATALOG_PAGES,
     LOAD_RUNS: schemas.LOAD_RUNS,
     SNAPSHOT_ARCHIVE: schemas.GAME_SNAPSHOTS,
+    PAGE_FOLDERS: schemas.PAGE_FOLDERS,
 }
 
 
@@ -43,3 +45,7 @@ def load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SNAPSHOT_ARCHIVE)
+
+
+def page_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, PAGE_FOLDERS)

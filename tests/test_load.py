@@ -115,10 +115,12 @@ def test_csv_export_round_trip(spark, small_dir):
 
 def test_publish_replaces_in_full(spark, small_dir):
     wh = W.Warehouse(tempfile.mkdtemp(prefix="marts-", dir=spark.sparkContext.getCheckpointDir().removeprefix("file:")))
-    calendar = M.release_calendar(S.latest_snapshot(tables.game_snapshots(spark, small_dir)))
+    history = tables.game_snapshots(spark, small_dir)
+    as_of = E.newest_date(history)
+    calendar = M.release_calendar(S.snapshot_for_date(history, as_of))
     top = R.top_titles(calendar)
-    E.publish_marts(calendar.limit(3), top, wh)
-    cal_mart, top_mart = E.publish_marts(calendar, top, wh)
+    E.publish_marts(calendar.limit(3), top, wh, as_of)
+    cal_mart, top_mart = E.publish_marts(calendar, top, wh, as_of)
     assert cal_mart.count() == calendar.count()
     assert sorted(map(tuple, top_mart.collect()), key=repr) == sorted(map(tuple, top.collect()), key=repr)
 
@@ -130,4 +132,4 @@ def test_full_refresh_publishes_nothing_when_gate_fails(spark, small_dir):
     s = result.summary.first()
     assert s.dates_loaded == 1 and s.rows_loaded == 7
     assert s.gate_failures > 0 and not s.published and s.csv_rows is None
-    assert not any(os.path.exists(f"{wh.root}/{name}") for name in ("marts", "exports", "digest"))
+    assert not any(os.path.exists(f"{wh.root}/{name}") for name in ("versions", "manifests", "exports"))

@@ -13,7 +13,7 @@ import pytest
 
 from marquee import schemas
 from marquee.operators.quality import QualityGateError
-from marquee.plans import ingest, refresh
+from marquee.plans import ingest, publication, refresh
 from marquee.plans import warehouse as W
 from marquee.sources import pages as P
 
@@ -63,7 +63,7 @@ def test_unreadable_record_is_rejected_not_lost(spark, small_dir):
     assert found == {D1: ("bad_record", 0), D2: (None, 2)}
     assert W.read_snapshots(spark, wh).where(f"snapshot_date = '{D2}'").count() == 2
     kept = spark.read.parquet(f"{wh.quarantine(result.token)}/records").collect()
-    assert [r["rejected_record"] for r in kept] == [TWICE.replace(" ", "")]
+    assert [r["record_text"].replace(" ", "") for r in kept] == [TWICE.replace(" ", "")]
 
 
 def test_load_without_any_record_reports_an_empty_fetch(spark, small_dir):
@@ -94,13 +94,13 @@ def test_refresh_publishes_a_chosen_date_or_raises(spark, small_dir):
     result = refresh.full_refresh(_frame(spark, good), wh, snapshot_date=D1, fail_on_gate=True)
     row = result.summary.first()
     assert row["published"] and row["snapshot_date"] == D1 and row["calendar_rows"] == row["csv_rows"] == 17
-    assert spark.read.parquet(wh.mart("release_calendar")).count() == 17
-    for name in refresh.DIGEST_TABLES:
-        assert spark.read.parquet(wh.digest(name)).columns
+    shown = lambda name: publication.read_published(spark, wh, name)
+    assert shown("release_calendar").count() == 17
+    assert shown("window_summary").count() == 5 and shown("headline_metrics").first()["total_titles"] == 17
     bad.add(D2, 1, "recent", 1, body([record(1, name=None)], has_next=False))
     with pytest.raises(QualityGateError):
         refresh.full_refresh(_frame(spark, bad), wh, snapshot_date=D2, fail_on_gate=True)
-    assert spark.read.parquet(wh.mart("release_calendar")).select("snapshot_date").distinct().first()[0] == D1
+    assert shown("release_calendar").select("snapshot_date").distinct().first()[0] == D1
 
 
 def test_timestamps_keep_their_text_in_any_session_zone(spark):

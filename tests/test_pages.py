@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.plans import page_jobs
 from marquee.sources import pages as P
@@ -16,7 +15,7 @@ from pages_fixture import D1, D2, D3, D4, build, pages_frame
 
 @pytest.fixture(scope="module")
 def fetch(spark):
-    return page_jobs.landed_fetch(pages_frame(spark))
+    return page_jobs.check_landed(pages_frame(spark))
 
 
 def _reached(fetch):
@@ -80,8 +79,7 @@ def test_outcomes(fetch):
 
 
 def test_rejects(fetch):
-    rejects = P.ingest_rejects(fetch.pages, fetch.reached, fetch.checked)
-    got = sorted((r.snapshot_date, r.problem, r.game_id) for r in rejects.collect())
+    got = sorted((r.snapshot_date, r.problem, r.game_id) for r in fetch.rejects.collect())
     assert got == sorted(
         [
             (D2, "corrupt_page", None),
@@ -93,8 +91,8 @@ def test_rejects(fetch):
     )
 
 
-def test_shaped_records(fetch):
-    rows = {r.game_id: r for r in page_jobs.shaped_records(fetch.pages, "t1").collect()}
+def test_shaped_records(spark):
+    rows = {r.game_id: r for r in page_jobs.shaped_records(pages_frame(spark)).collect()}
     assert set(rows) == {101, 102, 103, 201, 202, 301, 402}
     odd = rows[301]
     assert odd.name is None and odd.rating == 3.5 and odd.added == 7
@@ -113,15 +111,15 @@ def test_shaped_name_absent_is_unknown(spark):
     rows = [(1, D1, 1, "recent", 1, "f", dt.datetime(2026, 11, 1), json.dumps({"next": None, "results": [rec]}))]
     from marquee import schemas
 
-    r = page_jobs.shaped_records(spark.createDataFrame(rows, schemas.CATALOG_PAGES), "t").first()
+    r = page_jobs.shaped_records(spark.createDataFrame(rows, schemas.CATALOG_PAGES)).first()
     assert r.name == P.UNKNOWN_TITLE and r.released is None and r.tba is False
     assert r.platforms_json == "[]" and r.esrb_rating_json is None
 
 
 def test_run_ids_are_stable(spark):
     df = spark.createDataFrame([(D1,), (D2,)], "d date")
-    a = [r[0] for r in df.select(P.run_id_for(F.col("d"), "tok")).collect()]
-    b = [r[0] for r in df.select(P.run_id_for(F.col("d"), "tok")).collect()]
+    a = [r[0] for r in df.select(P.run_id_for("tok", "d")).collect()]
+    b = [r[0] for r in df.select(P.run_id_for("tok", "d")).collect()]
     assert a == b and a[0] != a[1] and len(a[0]) == 36
 
 
@@ -145,10 +143,13 @@ def test_landed_files_round_trip(spark, tmp_path):
         pid, d, shard, seg, n, name, at, text = row
         if (d, shard, seg, n) not in latest or at >= latest[(d, shard, seg, n)][6]:
             latest[(d, shard, seg, n)] = row
-    for pid, d, shard, seg, n, name, at, text in latest.values():
+    for pid, d, shard, seg, n, name, at, text in list(latest.values()):
+        # Bodies may span lines.
+        text = text.replace(", ", ",\n")
         path = tmp_path / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text, encoding="utf-8")
+        latest[d, shard, seg, n] = (*latest[d, shard, seg, n][:7], text)
     (tmp_path / "notes.txt").write_text("not a page")
     read = P.landed_files(spark, str(tmp_path))
     got = {(r.snapshot_date, r.shard_id, r.segment, r.page_number): (r.file_name, r.body) for r in read.collect()}
