@@ -70,6 +70,12 @@ def genre_names(text: Column | str) -> Column:
     return _distinct_sorted(F.transform(elements, lambda e: e["name"]))
 
 
+def store_names(text: Column | str) -> Column:
+    """Distinct non-empty store names of a stores JSON array, in code-point order."""
+    elements = F.from_json(_col(text), schemas.STORE_NAMES_ONLY)
+    return _distinct_sorted(F.transform(elements, lambda e: e["store"]["name"]))
+
+
 def join_names(names: Column, separator: str = ", ") -> Column:
     """Join a name array with ``separator``; null when the array is null or empty."""
     return F.when(F.size(names) > 0, F.array_join(names, separator))

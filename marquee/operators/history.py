@@ -73,6 +73,31 @@ def release_date_reliability(history: DataFrame) -> DataFrame:
     return windows.join(found, "release_window", "left").fillna(0, counts)
 
 
+def missing_titles(history: DataFrame) -> DataFrame:
+    """Every gap in a title's appearances: since when, for how many snapshots, and whether it came back.
+
+    Only dates that have rows count as snapshots, and dates before a title's first row are no gap.
+    ``name`` and ``released`` are the title's last before the gap. ``aged_out`` tells that the
+    release then lay more than a year back, where snapshots no longer reach. One shuffle, by title.
+    """
+    # One entry per calendar day.
+    days = [row[0] for row in history.select("snapshot_date").distinct().sort("snapshot_date").collect()]
+    loaded = F.array(*map(F.lit, days)).cast("array<date>")
+    by_date = Window.partitionBy("game_id").orderBy("snapshot_date")
+    rows = history.select(
+        "game_id", "name", "released", F.col("snapshot_date").alias("last_seen"), F.lead("snapshot_date").over(by_date).alias("returned")
+    )
+    place = lambda date: F.array_position(loaded, date)
+    missed = F.coalesce(place(F.col("returned")), F.lit(len(days) + 1)) - place(F.col("last_seen")) - 1
+    gaps = rows.withColumn("snapshots_missed", missed.cast("bigint")).where(F.col("snapshots_missed") > 0)
+    gaps = gaps.withColumn("missing_from", F.get(loaded, place(F.col("last_seen")).cast("int")))
+    aged_out = F.date_diff("missing_from", "released") > 365
+    return gaps.select(
+        "game_id", "missing_from", "last_seen", "name", "released", "returned", "snapshots_missed",
+        F.coalesce(aged_out, F.lit(False)).alias("aged_out"),
+    )
+
+
 def _members(dimension: str, column: str, key: str | None) -> Column:
     """The dimension, id and name of every member that a JSON column lists."""
     member = "struct<id:string,name:string>"

@@ -8,6 +8,8 @@ Each job works in a new warehouse folder under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,6 +66,21 @@ def load_snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.read_snapshots(spark, wh)
 
 
+def parallel_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed date by a writer of its own, all at the same time; the ledger rows they append.
+
+    Writers share one snapshot table and one ledger, as backfills from several drivers do.
+    """
+    wh = open_warehouse(spark, tables_dir)
+    landed = tables.catalog_pages(spark, tables_dir)
+    # One writer per calendar day; each job is Spark's.
+    dates = [row[0] for row in P.landed_dates(landed).collect()]
+    with ThreadPoolExecutor(max(len(dates), 1)) as writers:
+        loads = list(writers.map(lambda date: I.ingest_pages(landed.where(F.col("snapshot_date") == F.lit(date)), wh), dates))
+    appended = [load.transitions for load in loads] or [W.read_ledger(spark, wh).limit(0)]
+    return reduce(DataFrame.union, appended).select("log_id", "run_id", "snapshot_date", "status", "rows_loaded")
+
+
 def record_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger transitions one load appends."""
     _, result = _load(spark, tables_dir)

@@ -19,6 +19,7 @@ same time: each replaces its own partitions and claims its ledger positions firs
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -124,7 +125,7 @@ def append_ledger(rows: DataFrame, wh: Warehouse) -> DataFrame:
     rows = rows.checkpoint(eager=True)
     first = claim_positions(rows.sparkSession, wh, rows.count())
     numbered = number_transitions(rows, first).select(*[f.name for f in schemas.LOAD_RUNS.fields])
-    return publish_table(numbered, f"{wh.ledger}/from-{first}")
+    return publish_table(numbered, f"{wh.ledger}/{uuid.uuid4().hex}")
 
 
 def claim_positions(spark: SparkSession, wh: Warehouse, count: int) -> int:

@@ -104,5 +104,6 @@ GENRE_ELEMENTS = "array<struct<id: string, name: string, slug: string>>"
 #: every other field instead of building it.
 PLATFORM_NAMES_ONLY = "array<struct<platform: struct<name: string>>>"
 GENRE_NAMES_ONLY = "array<struct<name: string>>"
+STORE_NAMES_ONLY = "array<struct<store: struct<name: string>>>"
 STORE_ELEMENTS = "array<struct<store: struct<id: string, name: string, slug: string>>>"
 RATING_OBJECT = "struct<id: string, name: string, slug: string>"
