@@ -90,14 +90,6 @@ def release_bucket(snapshot_date: Column | str, released: Column | str) -> Colum
     )
 
 
-def window_start(as_of: Column | str, days: int = WINDOW_DAYS) -> Column:
-    return F.date_sub(_col(as_of), days)
-
-
-def window_end(as_of: Column | str, days: int = WINDOW_DAYS) -> Column:
-    return F.date_add(_col(as_of), days)
-
-
 # -- links and labels ------------------------------------------------------------
 
 

@@ -17,29 +17,6 @@ from marquee.operators.snapshot import DEFAULT_URL_PREFIX, esrb_rating_name
 
 KEY = ["snapshot_date", "game_id"]
 
-CALENDAR_COLUMNS = [
-    "snapshot_date",
-    "window_start_date",
-    "window_end_date",
-    "game_id",
-    "slug",
-    "game_name",
-    "source_url",
-    "released",
-    "release_month",
-    "release_bucket",
-    "days_from_snapshot",
-    "primary_platform",
-    "platform_names",
-    "genre_names",
-    "rating",
-    "ratings_count",
-    "metacritic",
-    "added",
-    "esrb_rating_name",
-    "background_image_url",
-]
-
 UNKNOWN_PLATFORM = "Unknown"
 
 
@@ -192,21 +169,6 @@ def _name_list_columns() -> list[F.Column]:
     ]
 
 
-#: Columns of the ranking calendar besides the carried JSON text.
-RANKING_COLUMNS = [
-    "snapshot_date",
-    "game_id",
-    "game_name",
-    "source_url",
-    "released",
-    "release_bucket",
-    "days_from_snapshot",
-    "rating",
-    "metacritic",
-    "added",
-]
-
-
 def ranking_calendar(raw: DataFrame, url_prefix: str = DEFAULT_URL_PREFIX) -> DataFrame:
     """The calendar columns rankings filter and order on, with the raw platform and genre JSON.
 
@@ -239,23 +201,3 @@ def with_name_lists(df: DataFrame) -> DataFrame:
     )
     keep = [c for c in df.columns if c not in ("platforms_json", "genres_json")]
     return parsed.select(*keep, *_name_list_columns())
-
-
-def release_calendar_joined(
-    cohorts: DataFrame, platforms_summary: DataFrame, genres_summary: DataFrame
-) -> DataFrame:
-    """The calendar as two left joins of cohorts to the summaries on the title key.
-
-    Equivalent to :func:`release_calendar`; useful to callers that already hold
-    the bridge summaries.  Both summaries grow with the data, so no broadcast
-    hint is given: the planner and AQE choose the strategy from measured sizes.
-    """
-    joined = cohorts.join(platforms_summary, KEY, "left").join(genres_summary, KEY, "left")
-    return joined.select(
-        *[
-            F.coalesce(F.col("primary_platform"), F.lit(UNKNOWN_PLATFORM)).alias("primary_platform")
-            if c == "primary_platform"
-            else F.col(c)
-            for c in CALENDAR_COLUMNS
-        ]
-    )

@@ -202,14 +202,6 @@ def top_titles_head(top: DataFrame, n: int = 5) -> DataFrame:
 # -- standouts ---------------------------------------------------------------------
 
 
-def windows_frame(spark, windows=DIGEST_WINDOWS) -> DataFrame:
-    """The release windows as a small constant DataFrame (one row per window)."""
-    return spark.createDataFrame(
-        [(w.order, w.label, w.bucket, w.lo, w.hi) for w in windows],
-        "window_order int, window string, bucket string, lo int, hi int",
-    )
-
-
 def window_memberships(windows=DIGEST_WINDOWS) -> Column:
     """Array of the windows (order, label, bucket) a calendar row falls in.
 

@@ -1,8 +1,10 @@
 """The remote list API as a Spark data source.
 
-Each input partition is one request sequence: an as-of date, an optional
-catalog shard and a segment.  Executors page through it with the same stop
-rules as landed files (stop before an empty page, after a page without
+A request sequence is an as-of date, an optional catalog shard and a segment.
+Filters on ``snapshot_date``, ``shard_id`` and ``segment`` decide which sequences are requested at
+all (with ``spark.sql.python.filterPushdown.enabled``); those left are dealt over at most
+``max_partitions`` input partitions, which bounds how many requests run at once.  Executors
+page through each sequence with the same stop rules as landed files (stop before an empty page, after a page without
 ``next``, at ``max_pages``), retrying transport and JSON errors with a linear
 backoff.  The rows are the ``catalog_pages`` shape, so fetched pages can be
 landed once and then flow through the same reader as landed files.
@@ -30,9 +32,22 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
-
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import operator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 
 FORMAT_NAME = "catalog_api"
 DEFAULT_BASE_URL = "https://api.catalog.example/v1"
@@ -68,12 +83,31 @@ def _load_transport(options: dict) -> Callable[[str], bytes]:
     return getattr(importlib.import_module(module), factory)(options)
 
 
+class Sequence(NamedTuple):
+    """One walk over list pages, under the names of the columns that tell it from others."""
+
+    snapshot_date: dt.date
+    shard_id: int | None
+    segment: str
+
+
 class RequestPartition(InputPartition):
-    def __init__(self, as_of: str, shard: int | None, segment: str):
-        super().__init__((as_of, shard, segment))
-        self.as_of = as_of
-        self.shard = shard
-        self.segment = segment
+    """Sequences that one task requests, one after another."""
+
+    def __init__(self, sequences: list[Sequence]):
+        super().__init__(tuple(sequences))
+        self.sequences = sequences
+
+
+#: Filters that a sequence can answer by itself, and when it holds a row that passes.
+_ANSWERED: dict[type[Filter], Callable] = {
+    EqualTo: operator.eq,
+    In: lambda found, values: found in values,
+    GreaterThan: operator.gt,
+    GreaterThanOrEqual: operator.ge,
+    LessThan: operator.lt,
+    LessThanOrEqual: operator.le,
+}
 
 
 def request_url(base: str, key: str, as_of: dt.date, shard: int | None, segment: str, page: int, page_size: int) -> str:
@@ -120,15 +154,35 @@ def fetch_with_retries(
 class CatalogApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
+        self.wanted: list[tuple[str, type[Filter], object]] = []
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Take the filters that whole sequences pass or fail; Spark applies the others."""
+        for given in filters:
+            column = given.attribute[0] if type(given) in _ANSWERED and len(given.attribute) == 1 else None
+            if column in Sequence._fields:
+                self.wanted.append((column, type(given), given.value))
+            else:
+                yield given
+
+    def _passes(self, sequence: Sequence) -> bool:
+        found = ((getattr(sequence, column), _ANSWERED[kind], value) for column, kind, value in self.wanted)
+        return all(own is not None and test(own, value) for own, test, value in found)
 
     def partitions(self) -> list[InputPartition]:
         requests = json.loads(self.options.get("requests", "[]"))
         segments = [s for s in self.options.get("segments", "recent,upcoming").split(",") if s]
-        return [
-            RequestPartition(r["as_of"], r.get("shard"), segment) for r in requests for segment in segments
-        ]
+        every = (Sequence(dt.date.fromisoformat(r["as_of"]), r.get("shard"), segment) for r in requests for segment in segments)
+        left = list(filter(self._passes, every))
+        count = min(len(left), int(self.options.get("max_partitions", "64")))
+        # A source without partitions would be read as one of unknown content.
+        return [RequestPartition(left[i::count]) for i in range(count)] or [RequestPartition([])]
 
     def read(self, partition: RequestPartition) -> Iterator[tuple]:
+        for sequence in partition.sequences:
+            yield from self._read_sequence(*sequence)
+
+    def _read_sequence(self, as_of: dt.date, shard: int | None, segment: str) -> Iterator[tuple]:
         opts = self.options
         key = os.environ.get(opts.get("api_key_env", "CATALOG_API_KEY"), "")
         if not key and not opts.get("transport"):
@@ -140,23 +194,21 @@ class CatalogApiReader(DataSourceReader):
         attempts = int(opts.get("retry_attempts", "3"))
         backoff = float(opts.get("retry_backoff_seconds", "1.0"))
         record_errors = opts.get("on_error", "raise") == "record"
-        as_of = dt.date.fromisoformat(partition.as_of)
-        shard = partition.shard
         for page in range(1, max_pages + 1):
-            url = request_url(base, key, as_of, shard, partition.segment, page, page_size)
+            url = request_url(base, key, as_of, shard, segment, page, page_size)
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            name = f"{as_of.isoformat()}/shard={int(shard or 0):07d}/{partition.segment}_page_{page}.json"
+            name = f"{as_of.isoformat()}/shard={int(shard or 0):07d}/{segment}_page_{page}.json"
             page_id = int.from_bytes(hashlib.sha1(name.encode()).digest()[:8], "big") & 0x7FFFFFFFFFFFFFFF
             try:
                 payload, text, used = fetch_with_retries(get, url, attempts, backoff)
             except FetchError as exc:
                 if not record_errors:
                     raise
-                yield (page_id, as_of, shard, partition.segment, page, name, fetched_at, None, attempts, str(exc))
+                yield (page_id, as_of, shard, segment, page, name, fetched_at, None, attempts, str(exc))
                 return
             if not payload.get("results"):
                 return
-            yield (page_id, as_of, shard, partition.segment, page, name, fetched_at, text, used, None)
+            yield (page_id, as_of, shard, segment, page, name, fetched_at, text, used, None)
             if not payload.get("next"):
                 return
 

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
 import urllib.error
 import urllib.parse
 
 import pytest
+from pyspark.sql.datasource import EqualTo, GreaterThan
 
 from marquee.sources import api
 
@@ -77,7 +79,8 @@ def test_reader_follows_the_stop_rules():
         {"requests": json.dumps([{"as_of": "2026-04-08", "shard": 3}]), "transport": f"{__name__}:fake_server"}
     )
     parts = reader.partitions()
-    assert [(p.as_of, p.shard, p.segment) for p in parts] == [("2026-04-08", 3, "recent"), ("2026-04-08", 3, "upcoming")]
+    day = dt.date(2026, 4, 8)
+    assert [p.sequences for p in parts] == [[(day, 3, "recent")], [(day, 3, "upcoming")]]
     rows = [r for p in parts for r in reader.read(p)]
     assert [(r[3], r[4]) for r in rows] == [("recent", 1), ("recent", 2), ("recent", 3), ("upcoming", 1)]
     assert all(r[9] is None and r[8] == 1 for r in rows)
@@ -89,3 +92,60 @@ def test_live_requests_need_a_key(monkeypatch):
     reader = api.CatalogApiReader({"requests": json.dumps([{"as_of": "2026-04-08"}])})
     with pytest.raises(ValueError, match="API key"):
         list(reader.read(reader.partitions()[0]))
+
+
+REQUESTED = []
+
+
+def noting_server(options):
+    """Transport factory: notes what is requested and answers with one made-up record."""
+
+    def get(url):
+        REQUESTED.append(urllib.parse.parse_qs(urllib.parse.urlparse(url).query)["dates"][0])
+        return b'{"results": [{"id": 1}], "next": null}'
+
+    return get
+
+
+def test_filters_decide_what_is_requested():
+    days = [f"2026-04-0{n}" for n in range(1, 8)]
+    options = {"requests": json.dumps([{"as_of": d, "shard": 1} for d in days]), "transport": f"{__name__}:noting_server", "max_partitions": "3"}
+    reader = api.CatalogApiReader(options)
+    assert sorted(len(p.sequences) for p in reader.partitions()) == [4, 5, 5]
+    other = EqualTo(("page_number",), 1)
+    given = [EqualTo(("segment",), "recent"), GreaterThan(("snapshot_date",), dt.date(2026, 4, 5)), other]
+    assert list(reader.pushFilters(given)) == [other]
+    REQUESTED.clear()
+    rows = [r for p in reader.partitions() for r in reader.read(p)]
+    assert [r[1] for r in rows] == [dt.date(2026, 4, 6), dt.date(2026, 4, 7)]
+    assert REQUESTED == ["2025-04-06,2026-04-06", "2025-04-07,2026-04-07"]
+
+
+def test_spark_pushes_its_filters(spark):
+    spark.dataSource.register(api.CatalogApiDataSource)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
+    try:
+        # The transport fails for every date but the one asked for.
+        found = (
+            spark.read.format("catalog_api")
+            .option("requests", json.dumps([{"as_of": "2026-04-08"}, {"as_of": "2026-04-09"}]))
+            .option("transport", "tests_api_transport:one_day")
+            .load()
+            .where("snapshot_date = '2026-04-08' AND segment = 'recent'")
+        )
+        with tempfile.TemporaryDirectory() as folder:
+            with open(f"{folder}/tests_api_transport.py", "w") as file:
+                file.write(ONE_DAY)
+            spark.sparkContext.addPyFile(f"{folder}/tests_api_transport.py")
+            assert [r["segment"] for r in found.collect()] == ["recent"]
+    finally:
+        spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+
+
+ONE_DAY = """
+def one_day(options):
+    def get(url):
+        assert "2025-04-08%2C2026-04-08" in url, url
+        return b'{"results": [{"id": 1}], "next": null}'
+    return get
+"""

@@ -51,13 +51,6 @@ def test_release_bucket_and_offsets(spark):
     assert out[3].m == dt.date(2025, 2, 1) and out[2].m is None
 
 
-def test_window_bounds_are_fixed_days(spark):
-    df = spark.createDataFrame([(dt.date(2028, 3, 1),)], "d date")
-    r = df.select(V.window_start("d").alias("a"), V.window_end("d").alias("b")).first()
-    assert r.a == dt.date(2028, 3, 1) - dt.timedelta(days=365)
-    assert r.b == dt.date(2028, 3, 1) + dt.timedelta(days=365)
-
-
 def test_iso_date_or_null(spark):
     df = spark.createDataFrame([("2026-02-03",), ("02/03/2026",), ("",), (None,), ("2026-13-01",)], "s string")
     assert [r[0] for r in df.select(V.iso_date_or_null("s")).collect()] == [dt.date(2026, 2, 3), None, None, None, None]
