@@ -83,7 +83,7 @@ def test_quality_gate_passes_on_clean_tables(spark, small_dir):
 
 
 def test_gate_stops_on_a_failure(spark):
-    failing = spark.createDataFrame([("t", "c", "not_null", 3, False)], Q.RESULT_SCHEMA + ", passed boolean")
+    failing = spark.createDataFrame([("t", "c", "not_null", 3, False)], "table_name string, column_name string, check_name string, failures bigint, passed boolean")
     with pytest.raises(Q.QualityGateError, match="t.c not_null=3"):
         check_jobs.enforce_gate(failing)
 
