@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.functions import values as V
 from marquee.operators import joins
-from marquee.plans.warehouse import Warehouse, append_ledger, publish_table, replace_partitions
+from marquee.plans.warehouse import Warehouse, append_ledger, publish_tables, replace_partitions
 from marquee.session import shared_dir
 from marquee.sources import pages as P
 
@@ -145,9 +145,8 @@ def check_pages(pages: DataFrame, wh: Warehouse, token: str, max_pages: int = P.
         "records": staged.where("rejected").select(*P.PAGE, "page_id", "record_index", "record_text"),
         "numbers": P.unreadable_numbers(staged),
     }
-    for name, rows in quarantine.items():
-        quarantine[name] = publish_table(rows, f"{wh.quarantine(token)}/{name}")
-    return CheckedPages(reached, staged, outcomes, quarantine["rejects"])
+    rejects, *_ = publish_tables({f"{wh.quarantine(token)}/{name}": rows for name, rows in quarantine.items()})
+    return CheckedPages(reached, staged, outcomes, rejects)
 
 
 def _transitions(outcomes: DataFrame, status: F.Column, started: F.Column, completed: F.Column, final: bool) -> DataFrame:

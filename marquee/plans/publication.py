@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans.warehouse import Warehouse
+from marquee.plans.warehouse import Warehouse, publish_tables
 from marquee.sources import files
 
 
@@ -55,9 +55,9 @@ def commit(spark: SparkSession, wh: Warehouse, version: str, dates: Iterable[dt.
             return new
 
 
-def write_table(rows: DataFrame, wh: Warehouse, version: str, name: str) -> None:
-    """Write one table of a version; ``snapshot_date`` tells its reports apart."""
-    rows.write.parquet(f"{wh.version(version)}/{name}")
+def write_tables(tables: dict[str, DataFrame], wh: Warehouse, version: str) -> None:
+    """Write tables of a version by name; ``snapshot_date`` tells their reports apart."""
+    publish_tables({f"{wh.version(version)}/{name}": rows for name, rows in tables.items()})
 
 
 def read_published(spark: SparkSession, wh: Warehouse, name: str, snapshot_date: dt.date | None = None) -> DataFrame:

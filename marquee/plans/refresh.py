@@ -55,8 +55,7 @@ def digest_tables(calendar: DataFrame, top: DataFrame, by: tuple[str, ...] = ())
 def publish_marts(calendar: DataFrame, top: DataFrame, wh: W.Warehouse, snapshot_date: dt.date) -> tuple[DataFrame, DataFrame]:
     """Replace both marts of a date together and return them read back."""
     spark, version = calendar.sparkSession, uuid.uuid4().hex
-    for name, rows in {"release_calendar": calendar, "top_titles": top}.items():
-        publication.write_table(rows, wh, version, name)
+    publication.write_tables({"release_calendar": calendar, "top_titles": top}, wh, version)
     publication.commit(spark, wh, version, [snapshot_date], current=snapshot_date)
     return tuple(publication.read_published(spark, wh, name) for name in ("release_calendar", "top_titles"))
 
@@ -120,10 +119,9 @@ def refresh_dates(
 
 def _write_version(calendar: DataFrame, top: DataFrame, wh: W.Warehouse, version: str) -> None:
     """Write all that is shown for the dates of a calendar."""
-    publication.write_table(calendar.repartitionByRange(DATE, "game_id").sortWithinPartitions(DATE, "released"), wh, version, "release_calendar")
-    publication.write_table(top, wh, version, "top_titles")
-    for name, table in digest_tables(calendar, top, by=(DATE,)).items():
-        publication.write_table(table, wh, version, name)
+    clustered = calendar.repartitionByRange(DATE, "game_id").sortWithinPartitions(DATE, "released")
+    marts = {"release_calendar": clustered, "top_titles": top}
+    publication.write_tables(marts | digest_tables(calendar, top, by=(DATE,)), wh, version)
     W.write_dated_csv(calendar.select(*R.EXPORT_COLUMNS), R.export_order(), f"{wh.version(version)}/game_release_calendar_csv")
 
 

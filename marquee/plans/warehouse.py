@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -209,6 +210,15 @@ CSV_OPTIONS = {
 }
 
 
+def publish_tables(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Replace the tables at some paths, all at the same time, and return them read back in order.
+
+    Small independent writes mostly wait for the scheduler, so they share that time.
+    """
+    with ThreadPoolExecutor(max(len(tables), 1)) as writers:
+        return list(writers.map(publish_table, tables.values(), tables))
+
+
 def write_calendar_csv(export: DataFrame, order: list, path: str) -> int:
     """Write export rows as CSV in ``order`` and return the number of data rows.
 
