@@ -84,8 +84,8 @@ class CheckedPages:
 
     reached: DataFrame
     staged: DataFrame
+    repeated: DataFrame
     outcomes: DataFrame
-    rejects: DataFrame
 
 
 @dataclass
@@ -128,25 +128,30 @@ def stage_records(pages: DataFrame, wh: Warehouse, token: str, max_pages: int =
 
 
 def check_pages(pages: DataFrame, wh: Warehouse, token: str, max_pages: int = P.MAX_PAGES, load: Load = BY_DATE) -> CheckedPages:
-    """Decide the outcome of every load in ``pages`` and quarantine what is rejected.
-
-    The quarantine folder of ``token`` gets ``rejects`` (every problem), ``pages`` (reached corrupt
-    pages with their text), ``records`` (rejected records with theirs) and ``numbers`` (every
-    number that cannot be read, whether or not that refuses the load).
-    """
+    """Stage the reached records of ``pages`` and decide the outcome of every load."""
     reached, staged = stage_records(pages, wh, token, max_pages, load)
     repeated = P.repeated_ids(staged, load.key).checkpoint(eager=True)
     outcomes = P.load_outcomes(pages, reached, staged, repeated, load.key)
     outcomes = outcomes.withColumn("run_id", P.run_id_for(token, *load.key)).checkpoint(eager=True)
-    corrupt = joins.semi_join_checked(pages, reached.where("is_corrupt").select("page_id"), "page_id")
-    quarantine = {
-        "rejects": P.ingest_rejects(pages, reached, staged, repeated, load.key),
+    return CheckedPages(reached, staged, repeated, outcomes)
+
+
+def quarantine(pages: DataFrame, checked: CheckedPages, wh: Warehouse, token: str, load: Load = BY_DATE) -> DataFrame:
+    """Keep what is wrong with checked pages, and return every problem that refuses a load.
+
+    The quarantine folder of ``token`` gets ``rejects`` (these problems), ``pages`` (reached corrupt
+    pages with their text), ``records`` (rejected records with theirs) and ``numbers`` (every
+    number that cannot be read, whether or not that refuses the load).
+    """
+    staged = checked.staged
+    corrupt = joins.semi_join_checked(pages, checked.reached.where("is_corrupt").select("page_id"), "page_id")
+    kept = {
+        "rejects": P.ingest_rejects(pages, checked.reached, staged, checked.repeated, load.key),
         "pages": corrupt.select(*P.PAGE, "page_id", "file_name", "body"),
         "records": staged.where("rejected").select(*P.PAGE, "page_id", "record_index", "record_text"),
         "numbers": P.unreadable_numbers(staged),
     }
-    rejects, *_ = publish_tables({f"{wh.quarantine(token)}/{name}": rows for name, rows in quarantine.items()})
-    return CheckedPages(reached, staged, outcomes, rejects)
+    return publish_tables({f"{wh.quarantine(token)}/{name}": rows for name, rows in kept.items()})[0]
 
 
 def _transitions(outcomes: DataFrame, status: F.Column, started: F.Column, completed: F.Column, final: bool) -> DataFrame:
@@ -193,6 +198,7 @@ def ingest_pages(
     """
     token = token or uuid.uuid4().hex
     checked = check_pages(pages, wh, token, max_pages, load)
+    rejects = quarantine(pages, checked, wh, token, load)
     if stop_after == STOP_AFTER_STAGE:
         raise IngestionStopped(STOP_AFTER_STAGE)
 
@@ -224,4 +230,4 @@ def ingest_pages(
         F.when(succeeded, F.col("pages_fetched")).otherwise(0).cast("int").alias("pages_fetched"),
         F.when(succeeded, F.col("segments_fetched")).otherwise(0).cast("int").alias("segments_fetched"),
     )
-    return IngestionResult(token, summary, running_rows.unionByName(final_rows), checked.rejects)
+    return IngestionResult(token, summary, running_rows.unionByName(final_rows), rejects)

@@ -15,12 +15,6 @@ from marquee.sources import pages as P
 from marquee.sources import tables
 
 
-def check_landed(pages: DataFrame, load: I.Load = I.BY_DATE) -> I.CheckedPages:
-    """What the rules make of landed pages, checked in a new folder that also holds the quarantine."""
-    wh = W.Warehouse(new_run_dir(pages.sparkSession, "checked-pages"))
-    return I.check_pages(pages, wh, uuid.uuid4().hex, load=load)
-
-
 def read_json_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed page with its parsed envelope; corrupt bodies flagged, not failed."""
     return P.read_json_pages(tables.catalog_pages(spark, tables_dir))
@@ -56,7 +50,7 @@ def shaped_records(pages: DataFrame) -> DataFrame:
 
     Repeated ids are kept: a unique key refuses them only when they are written.
     """
-    checked = check_landed(pages)
+    checked = I.check_pages(pages, W.Warehouse(new_run_dir(pages.sparkSession, "records")), uuid.uuid4().hex)
     fine = checked.outcomes.where(F.col("failure").isNull() | (F.col("failure") == P.DUPLICATE_KEY))
     # One row per landed snapshot date (a calendar day): small by construction.
     rows = checked.staged.join(F.broadcast(fine.select("snapshot_date")), "snapshot_date", "left_semi")
@@ -90,7 +84,8 @@ def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reason a landed date cannot load; the rejected pages and records go to quarantine."""
-    return check_landed(tables.catalog_pages(spark, tables_dir)).rejects
+    pages, wh, token = tables.catalog_pages(spark, tables_dir), W.Warehouse(new_run_dir(spark, "rejects")), uuid.uuid4().hex
+    return I.quarantine(pages, I.check_pages(pages, wh, token), wh, token)
 
 
 def unreadable_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

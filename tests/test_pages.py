@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
 
 import pytest
 
-from marquee.plans import page_jobs
+from marquee.plans import ingest, page_jobs
+from marquee.plans import warehouse as W
 from marquee.sources import pages as P
 
 from pages_fixture import D1, D2, D3, D4, build, pages_frame
 
 
 @pytest.fixture(scope="module")
-def fetch(spark):
-    return page_jobs.check_landed(pages_frame(spark))
+def wh(spark):
+    return W.Warehouse(tempfile.mkdtemp(prefix="wh-", dir=spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+
+
+@pytest.fixture(scope="module")
+def fetch(spark, wh):
+    return ingest.check_pages(pages_frame(spark), wh, "t")
 
 
 def _reached(fetch):
@@ -78,8 +85,9 @@ def test_outcomes(fetch):
     assert got[D4].failure == P.BAD_RECORD
 
 
-def test_rejects(fetch):
-    got = sorted((r.snapshot_date, r.problem, r.game_id) for r in fetch.rejects.collect())
+def test_rejects(spark, fetch, wh):
+    rejects = ingest.quarantine(pages_frame(spark), fetch, wh, "t")
+    got = sorted((r.snapshot_date, r.problem, r.game_id) for r in rejects.collect())
     assert got == sorted(
         [
             (D2, "corrupt_page", None),
