@@ -46,21 +46,30 @@ def test_wavelet_matrix_answers_like_the_sequence():
             assert stored.count(token, len(ids) // 2) == (ids[: len(ids) // 2] == token).sum()
 
 
-def _encoded(name: str, text: str | None, end: int) -> np.ndarray:
+def _tokenizer(name: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
-    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
+    return tokenizer
+
+
+def _encoded(name: str, text: str | None, end: int) -> np.ndarray:
+    return np.array([*_tokenizer(name).encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
 @needs_vocabulary
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_ids_equal_direct_ones(name):
     texts = [t for _, t, *_ in ODD] + [" lead", "trail ", "a  b", "x\n y", "it's 12,5 %", "<|endoftext|> a", "naïve 😀 日本 語", "\x01 \x00"]
+    # Made-up mixtures of what splits or joins pieces: contractions, digits, accents, line ends.
+    random = np.random.default_rng(8)
+    parts = [*"aBé'ßÀ.,\n\n  \t12½²_-İ日ª×\x85\xa0<|\\]^", "e\u0301", "'re", "end.\nThe", " word"]
+    texts += ["".join(random.choice(parts, size)) for size in random.integers(0, 14, 4000)]
     ids, counts = PieceEncoder(tokenizer_path(name)).encode(texts)
+    tokenizer = _tokenizer(name)
     for text, own in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
-        np.testing.assert_array_equal(own, _encoded(name, text, 0)[:-1], err_msg=repr(text)[:80])
+        assert own.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)[:80]
 
 
 @needs_vocabulary
