@@ -63,8 +63,8 @@ class PieceEncoder:
     space) split a text before every space that follows a visible character, and
     merge nothing across a split. So the ids of a text are those of its pieces in
     order, and each distinct piece is encoded once. Pieces of common characters are
-    parted here and go straight to the vocabulary's merges, which saves half of the
-    tokenizer's time. Texts with longer runs of white space are encoded in one go.
+    parted here and go straight to the vocabulary's merges, past the tokenizer's own
+    normalizing and splitting. Texts with longer runs of white space are encoded in one go.
     """
 
     def __init__(self, path: str) -> None:
