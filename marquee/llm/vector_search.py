@@ -117,12 +117,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                     yield pd.DataFrame({"query_id": row.query_ids[i], "vec_id": ids[found][order], "score": scores[order]})
 
     # Every block of queries meets every block of vectors of its width: vectors are dealt
-    # into slots, and each slot gets a copy of the queries.
+    # into slots, and each slot gets a copy of the queries. These copies are merged, as a
+    # broadcast would gather all of them in one place.
     slots = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = packed.withColumn("slot", F.pmod(F.hash("ids"), F.lit(slots)))
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot")
     cells = packed.select("width", "slot", "ids", "shifts", "cells")
-    lows = asked.select("*", everywhere).join(cells, ["width", "slot"]).select("width", "query_ids", "query", "ids", "shifts", "cells")
+    lows = asked.select("*", everywhere).hint("merge").join(cells, ["width", "slot"]).select("width", "query_ids", "query", "ids", "shifts", "cells")
     lows = lows.mapInPandas(first_pass, "query_id long, low double").where(F.col("low") > float("-inf"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("low"))).alias("place")
     best = lows.select("query_id", "low", place).where(F.col("place") <= k)
@@ -130,8 +131,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     singles = asked.select("asked", F.posexplode("query_ids").alias("at", "query_id"))
     reaches = singles.join(best, "query_id", "left")
     reaches = reaches.groupBy("asked").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("reach", F.lit(float("-inf"))).alias("reach")))).alias("reach"))
-    asked = asked.join(reaches.select("asked", F.col("reach.reach").alias("reach")), "asked")
-    found = asked.select("*", everywhere).join(packed, ["width", "slot"]).select("width", "query_ids", "query", "reach", "ids", "shifts", "cells", "exact")
+    asked = asked.hint("merge").join(reaches.select("asked", F.col("reach.reach").alias("reach")), "asked")
+    found = asked.select("*", everywhere).hint("merge").join(packed, ["width", "slot"]).select("width", "query_ids", "query", "reach", "ids", "shifts", "cells", "exact")
     found = found.mapInPandas(second_pass, "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return found.select("query_id", place, "vec_id", "score").where(F.col("rank") <= k)

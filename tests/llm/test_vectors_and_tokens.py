@@ -34,6 +34,12 @@ def test_search_equals_brute_force(spark):
     assert vector_search.search(whole.limit(0), whole).count() == 0
 
 
+def test_copies_of_queries_are_not_broadcast(spark):
+    whole = vector_search.integer_vectors(spark.createDataFrame([(i, [float(i)]) for i in range(9)], "vec_id long, embedding array<double>"))
+    plan = vector_search.search(whole, whole)._jdf.queryExecution().executedPlan().toString()
+    assert "slot" in plan and not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "slot" in line]
+
+
 def test_wavelet_matrix_answers_like_the_sequence():
     random = np.random.default_rng(3)
     for ids in (random.integers(0, 50_000, 5000), np.zeros(3, int), np.array([], int), random.integers(0, 3, 512)):
