@@ -180,6 +180,19 @@ def test_rivals_are_mutual_and_counted_once(spark):
     assert _by_id(found, "rivals", "strongest_rival") == {1: (2, 2), 2: (2, 1), 3: (3, 4), 4: (1, 3), 5: (0, None), 6: (1, 7)}
 
 
+def test_rivals_of_busy_days_are_counted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(outlook, "GROUP_ROWS", 100)
+    lists = [["PC"], ["Amiga", "PC"], ["Amiga"], ["C64"], []]
+    made = [(i, 1 + i % 101, lists[i % 5], [["Action"], ["Puzzle", "Action"], ["Rare"]][i % 7 % 3], (i * 37 % 50) or None) for i in range(700)]
+    rows = [title(i, day, added=added, platforms_json=platforms(*p), genres_json=genres(*g)) for i, day, p, g, added in made]
+    expected = {}
+    for i, day, p, g, _ in made:
+        rivals = [(-(o[4] or -1), o[0]) for o in made if o[0] != i and abs(o[1] - day) <= 7 and {*o[2]} & {*p} and {*o[3]} & {*g}]
+        if day <= 90:
+            expected[i] = (len(rivals), min(rivals)[1] if rivals else None)
+    assert _by_id(outlook.release_clashes(spark.createDataFrame(rows, schemas.GAME_SNAPSHOTS)), "rivals", "strongest_rival") == expected
+
+
 def test_gaps_count_loaded_dates_only(spark):
     weeks = [dt.date(2026, 1, 5) + dt.timedelta(weeks=n) for n in (0, 1, 3, 4, 5)]
     seen = {1: [0, 1, 2, 3, 4], 2: [0, 3], 3: [1, 2], 4: [4]}
