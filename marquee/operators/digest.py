@@ -43,14 +43,23 @@ def window_summary_by_date(
         R.upcoming_rank_key().alias("_uk"),
     )
     is_recent = F.col("w.bucket") == F.lit("recent")
-    stats = tagged.groupBy("snapshot_date", F.col("w.window_order").alias("window_order")).agg(
+    tagged = tagged.withColumn("window_order", F.col("w.window_order"))
+    # What the windows rank by first, the smallest being the best; a window may hold nothing but nulls.
+    value = -F.when(is_recent, F.col("rating")).otherwise(F.col("added").cast("double"))
+    window = ["snapshot_date", "window_order"]
+    stats = tagged.groupBy(*window).agg(
         F.count("*").alias("titles"),
         A.positive_count("rating").alias("rated_titles"),
         A.positive_mean("rating").alias("avg_rating"),
-        F.first("w.bucket").alias("bucket"),
+        F.min(value).alias("_top"),
+    )
+    # Names can only be compared in sorted rows, so only titles with the top value get there.
+    tops = F.broadcast(stats.select(*window, "_top"))
+    best = tagged.join(tops, window).where(value.eqNullSafe(F.col("_top"))).groupBy(*window).agg(
         F.min_by(_standout_struct(), F.when(is_recent, F.col("_rk"))).alias("_recent"),
         F.min_by(_standout_struct(), F.when(~is_recent, F.col("_uk"))).alias("_upcoming"),
     )
+    stats = stats.join(best, window)
     grid = (
         calendar.select("snapshot_date")
         .distinct()

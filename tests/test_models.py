@@ -132,6 +132,16 @@ def test_window_table_and_standouts(spark):
     assert [r["game_id"] for r in ranking.standout_title(calendar).collect()] == [1, 3, 6, 6, None]
 
 
+def test_standouts_of_equal_values_without_sorting_all_rows(spark):
+    games = [title(1, 5, added=7, name="B"), title(2, 6, added=7, name="A"), title(3, 6, added=None), title(4, 200, name="D"), title(5, 201, name="C"),
+             title(6, -5, rating=None, name="E"), title(7, -6, rating=4.0, name="F"), title(8, -7, rating=4.0, name="G"), title(9, -40, rating=5.0, name="H")]
+    calendar = models.release_calendar(spark.createDataFrame(games, schemas.GAME_SNAPSHOTS))
+    found = digest.window_summary_by_date(calendar)
+    assert [r["standout"] for r in found.sort("window_order").collect()] == ["F", "H", "B", "B", "D"]
+    counted = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "partial_count(1)" in line]
+    assert counted and not [line for line in counted if "SortAggregate" in line]
+
+
 def test_segments_keep_the_nearest_releases(spark):
     days = [0, -1, -365, -366, 1, 365, 366, 2, 2]
     games = spark.createDataFrame([title(i, d) for i, d in enumerate(days)] + [title(99)], schemas.GAME_SNAPSHOTS)
