@@ -172,19 +172,22 @@ def ingestion_runs(ledger: DataFrame) -> DataFrame:
 # -- bootstrap -----------------------------------------------------------------------------
 
 
+#: Dates that one task writes at the same time when a history is copied.
+OPEN_DATES = 100
+
+
 def bootstrap(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
     """Create a warehouse from an exported snapshot history and ledger.
 
     The history is rewritten partitioned by ``snapshot_date``; the ledger log
-    is copied as is (repeated log rows included).
+    is copied as is (repeated log rows included).  A task keeps a file open for each
+    date it meets, so rows are neither shuffled nor sorted; only a task that meets more
+    than ``OPEN_DATES`` sorts the rest of its rows.
     """
-    history = tables.game_snapshots(spark, tables_dir)
-    (
-        _clustered(history, "snapshot_date")
-        .write.mode("overwrite")
-        .partitionBy("snapshot_date")
-        .parquet(wh.snapshots)
-    )
+    copying = spark.newSession()
+    copying.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_DATES)
+    history = tables.game_snapshots(copying, tables_dir)
+    history.write.mode("overwrite").partitionBy("snapshot_date").parquet(wh.snapshots)
     tables.load_runs(spark, tables_dir).write.mode("overwrite").parquet(f"{wh.ledger}/history")
 
 

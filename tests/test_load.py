@@ -41,6 +41,13 @@ def loaded(spark, small_dir):
     return wh, result
 
 
+def test_history_of_many_dates_is_copied_whole(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(W, "OPEN_DATES", 2)
+    history = tables.game_snapshots(spark, small_dir)
+    assert history.select("snapshot_date").distinct().count() > 2
+    assert _content(W.read_snapshots(spark, _fresh(spark, small_dir))) == _content(history)
+
+
 def test_loaded_dates_replaced_whole_others_untouched(spark, small_dir, loaded):
     wh, result = loaded
     after = W.read_snapshots(spark, wh)
