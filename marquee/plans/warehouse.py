@@ -172,7 +172,7 @@ def ingestion_runs(ledger: DataFrame) -> DataFrame:
 # -- bootstrap -----------------------------------------------------------------------------
 
 
-#: Dates that one task writes at the same time when a history is copied.
+#: Dates that one task writes at the same time when a history is copied or arriving pages are stored.
 OPEN_DATES = 100
 
 

@@ -109,6 +109,8 @@ class PagesStreamSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The stream's own session: a task keeps a file open per date, so it needs no sort of page bodies.
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", W.OPEN_DATES)
         batch.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{self.pages_store}/batch_id={batch_id}")
         stored = spark.read.schema(_with_batch_id(schemas.CATALOG_PAGES)).parquet(self.pages_store)
         # Calendar days: few however many pages a batch holds.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.plans import ingest as I
 from marquee.plans import warehouse as W
-from marquee.streaming.pages_stream import start_pages_stream
+from marquee.streaming.pages_stream import PagesStreamSink, start_pages_stream
 
 from pages_fixture import D1, D2, build, pages_frame
 
@@ -52,3 +52,12 @@ def test_stream_matches_one_shot_load_after_restart(spark, small_dir):
     assert _content(streamed) == _content(once)
     assert streamed.where(F.col("snapshot_date") == D2).count() == 0
     assert streamed.where(F.col("snapshot_date") == D1).count() == 7
+
+
+def test_batches_are_stored_by_date_without_sorting_their_pages(spark, small_dir):
+    session = spark.newSession()
+    sink = PagesStreamSink(_warehouse(spark, small_dir), "t")
+    sink(session.createDataFrame(build(), schemas.CATALOG_PAGES), 0)
+    # Spark sorts rows before a write by date unless a task may keep several files open.
+    assert int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == W.OPEN_DATES
+    assert session.read.parquet(sink.pages_store).count() == len(build())
