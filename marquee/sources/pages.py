@@ -224,6 +224,19 @@ def walk_pages(meta: DataFrame, max_pages: int = MAX_PAGES, extra: tuple[str, ..
     )
 
 
+def record_texts(body: Column) -> Column:
+    """The text of each record of a good page body, cut out in one pass; null without records.
+
+    Only ``results`` that are themselves text which holds an array take a second pass.
+    """
+
+    def results(data_type: str) -> Column:
+        page = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<results: {data_type}>>")
+        return F.get(page, F.lit(0))["results"]
+
+    return F.coalesce(results("array<string>"), F.from_json(results("string"), "array<string>"))
+
+
 def reached_records(pages: DataFrame, reached: DataFrame) -> DataFrame:
     """One row per record of a reached, non-corrupt page, as VARIANT, with its page keys.
 
@@ -236,8 +249,7 @@ def reached_records(pages: DataFrame, reached: DataFrame) -> DataFrame:
     keep = reached.where(~F.col("is_corrupt")).select("page_id")
     bodies = pages.select("page_id", *PAGE, "body")
     joined = joins.semi_join_checked(bodies, keep, "page_id")
-    parsed = parse_envelope(joined)
-    records = parsed.select(*PAGE, "page_id", F.posexplode("results").alias("record_index", "record_text"))
+    records = joined.select(*PAGE, "page_id", F.posexplode(record_texts(F.col("body"))).alias("record_index", "record_text"))
     return records.withColumn("record", F.try_parse_json("record_text"))
 
 
@@ -315,9 +327,31 @@ def snapshot_window(dates: DataFrame, days: int = V.WINDOW_DAYS) -> DataFrame:
 # -- record fields --------------------------------------------------------------------------
 
 
-def _field(record: Column, key: str) -> Column:
+#: The fields of a record that are looked at more than once; the others are read where they are used.
+FIELDS = ("id", "name", "released", "rating", "ratings_count", "metacritic", "added", "platforms", "genres", "stores", "esrb_rating")
+
+#: The record's numbers, and how text may spell them; outer white space is allowed.
+_INTEGER, _DECIMAL = r"[+-]?[0-9]+", r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+NUMBERS = {"rating": ("double", _DECIMAL), "ratings_count": ("int", _INTEGER), "metacritic": ("int", _INTEGER), "added": ("int", _INTEGER)}
+
+
+def _field(key: str) -> Column:
     """The VARIANT at ``$.key``; SQL null when the key is absent."""
-    return F.variant_get(record, f"$.{key}", "variant")
+    return F.col(f"_{key}")
+
+
+def _kind(key: str) -> Column:
+    """The type name of a field's value."""
+    return F.col(f"_{key}_kind")
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add the :data:`FIELDS` of ``record`` as columns of their own, and the types of those that may have several.
+
+    Each is taken out of the record once, however many expressions look at it.
+    """
+    fields = records.select("*", *[F.variant_get("record", f"$.{key}", "variant").alias(f"_{key}") for key in FIELDS])
+    return fields.select("*", *[F.schema_of_variant(_field(key)).alias(f"_{key}_kind") for key in ("id", "released", *NUMBERS)])
 
 
 def _present(value: Column) -> Column:
@@ -325,14 +359,17 @@ def _present(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def _as_text(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "string")
+
+
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def record_game_id(record: Column) -> Column:
+def record_game_id() -> Column:
     """The record's ``id`` as bigint when it is an integer or integer text, else null."""
-    idv = _field(record, "id")
-    kind = F.schema_of_variant(idv)
-    text = F.try_variant_get(idv, "$", "string")
+    idv, kind = _field("id"), _kind("id")
+    text = _as_text(idv)
     as_double = F.try_variant_get(idv, "$", "double")
     return (
         F.when(~_present(idv), F.lit(None).cast("bigint"))
@@ -342,68 +379,55 @@ def record_game_id(record: Column) -> Column:
     )
 
 
-def record_released(record: Column) -> Column:
+def record_released() -> Column:
     """``released`` as a date; absent, null or empty is null (validity is separate)."""
-    text = F.try_variant_get(_field(record, "released"), "$", "string")
-    return V.iso_date_or_null(text)
+    return V.iso_date_or_null(_as_text(_field("released")))
 
 
-def record_released_ok(record: Column) -> Column:
+def record_released_ok() -> Column:
     """True when ``released`` is absent, null, empty or an ISO ``yyyy-MM-dd`` date."""
-    rv = _field(record, "released")
-    text = F.try_variant_get(rv, "$", "string")
-    is_text = F.schema_of_variant(rv) == F.lit("STRING")
+    rv = _field("released")
+    text = _as_text(rv)
+    is_text = _kind("released") == F.lit("STRING")
     valid_date = is_text & text.rlike(V.ISO_DATE_PATTERN) & F.try_to_date(text, V.ISO_DATE).isNotNull()
     return ~_present(rv) | (is_text & (text == F.lit(""))) | valid_date
 
 
-#: The record's numbers, and how text may spell them; outer white space is allowed.
-_INTEGER, _DECIMAL = r"[+-]?[0-9]+", r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-NUMBERS = {"rating": ("double", _DECIMAL), "ratings_count": ("int", _INTEGER), "metacritic": ("int", _INTEGER), "added": ("int", _INTEGER)}
+def _number_text(key: str) -> Column:
+    return F.regexp_replace(_as_text(_field(key)), V.UNICODE_EDGE_SPACE, "")
 
 
-def _as_text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
-
-
-def number_readable(record: Column, key: str) -> Column:
+def number_readable(key: str) -> Column:
     """True when a number is absent, null, a JSON number, or text that spells one."""
-    value, (_, spelled) = _field(record, key), NUMBERS[key]
-    kind = F.schema_of_variant(value)
-    text = F.regexp_replace(_as_text(value), V.UNICODE_EDGE_SPACE, "")
+    kind, (_, spelled) = _kind(key), NUMBERS[key]
     is_number = kind.isin(*_INTEGRAL_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
-    return ~_present(value) | is_number | ((kind == "STRING") & text.rlike(f"^({spelled})$"))
+    return ~_present(_field(key)) | is_number | ((kind == "STRING") & _number_text(key).rlike(f"^({spelled})$"))
 
 
-def record_number(record: Column, key: str) -> Column:
+def record_number(key: str) -> Column:
     """A number in its column's type; null when it is absent, null or unreadable."""
-    value, (data_type, _) = _field(record, key), NUMBERS[key]
-    text = F.regexp_replace(_as_text(value), V.UNICODE_EDGE_SPACE, "")
-    is_text = F.schema_of_variant(value) == "STRING"
-    return F.when(
-        number_readable(record, key), F.when(is_text, text.try_cast(data_type)).otherwise(F.try_variant_get(value, "$", data_type))
-    )
+    data_type, _ = NUMBERS[key]
+    value = F.when(_kind(key) == "STRING", _number_text(key).try_cast(data_type)).otherwise(F.try_variant_get(_field(key), "$", data_type))
+    return F.when(number_readable(key), value)
 
 
-def record_unreadable(record: Column) -> Column:
+def record_unreadable() -> Column:
     """The record's numbers that cannot be read: ``field`` and ``value_text``, the text unchanged."""
 
     def entry(key: str) -> Column:
-        value = _field(record, key)
-        text = F.when(F.schema_of_variant(value) == "STRING", _as_text(value)).otherwise(F.to_json(value))
-        return F.when(~number_readable(record, key), F.struct(F.lit(key).alias("field"), text.alias("value_text")))
+        text = F.when(_kind(key) == "STRING", _as_text(_field(key))).otherwise(F.to_json(_field(key)))
+        return F.when(~number_readable(key), F.struct(F.lit(key).alias("field"), text.alias("value_text")))
 
     return F.array_compact(F.array(*map(entry, NUMBERS)))
 
 
 def with_record_checks(records: DataFrame) -> DataFrame:
-    """Add ``game_id``, whether ``released`` is valid, and the ``unreadable`` numbers."""
-    r = F.col("record")
-    return records.select(
+    """Add the record's fields, ``game_id``, whether ``released`` is valid, and the ``unreadable`` numbers."""
+    return with_fields(records).select(
         "*",
-        record_game_id(r).alias("game_id"),
-        record_released_ok(r).alias("released_ok"),
-        record_unreadable(r).alias("unreadable"),
+        record_game_id().alias("game_id"),
+        record_released_ok().alias("released_ok"),
+        record_unreadable().alias("unreadable"),
     )
 
 
@@ -434,11 +458,10 @@ def shape_records(
     become ``'[]'``, a null rating object stays null.  Columns named in
     ``keep`` are carried after the 21.
     """
-    r = F.col("record")
-    name_v = _field(r, "name")
+    name_v = _field("name")
 
     def as_text(key: str) -> Column:
-        return F.try_variant_get(_field(r, key), "$", "string")
+        return F.try_variant_get("record", f"$.{key}", "string")
 
     d = F.col("snapshot_date")
     return checked.select(
@@ -451,19 +474,19 @@ def shape_records(
         F.col("game_id").cast("bigint").alias("game_id"),
         as_text("slug").alias("slug"),
         F.when(name_v.isNull(), F.lit(UNKNOWN_TITLE))
-        .otherwise(F.try_variant_get(name_v, "$", "string"))
+        .otherwise(_as_text(name_v))
         .alias("name"),
-        record_released(r).alias("released"),
-        F.coalesce(F.try_variant_get(_field(r, "tba"), "$", "boolean"), F.lit(False)).alias("tba"),
+        record_released().alias("released"),
+        F.coalesce(F.try_variant_get("record", "$.tba", "boolean"), F.lit(False)).alias("tba"),
         as_text("updated").alias("updated_at"),
-        record_number(r, "rating").alias("rating"),
-        record_number(r, "ratings_count").alias("ratings_count"),
-        record_number(r, "metacritic").alias("metacritic"),
-        record_number(r, "added").alias("added"),
-        J.canonical_json(_field(r, "platforms"), "[]").alias("platforms_json"),
-        J.canonical_json(_field(r, "genres"), "[]").alias("genres_json"),
-        J.canonical_json(_field(r, "stores"), "[]").alias("stores_json"),
-        J.canonical_json(_field(r, "esrb_rating")).alias("esrb_rating_json"),
+        record_number("rating").alias("rating"),
+        record_number("ratings_count").alias("ratings_count"),
+        record_number("metacritic").alias("metacritic"),
+        record_number("added").alias("added"),
+        J.canonical_json(_field("platforms"), "[]").alias("platforms_json"),
+        J.canonical_json(_field("genres"), "[]").alias("genres_json"),
+        J.canonical_json(_field("stores"), "[]").alias("stores_json"),
+        J.canonical_json(_field("esrb_rating")).alias("esrb_rating_json"),
         as_text("background_image").alias("background_image_url"),
         *keep,
     )

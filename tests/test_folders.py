@@ -8,6 +8,8 @@ from __future__ import annotations
 import json
 import tempfile
 
+from pyspark.sql import functions as F
+
 from marquee import schemas
 from marquee.plans import ingest
 from marquee.plans import warehouse as W
@@ -31,6 +33,31 @@ def _warehouse(spark) -> W.Warehouse:
     return W.Warehouse(tempfile.mkdtemp(prefix="wh-", dir=spark.sparkContext.getCheckpointDir().removeprefix("file:")))
 
 
+def test_record_fields_are_read_once(spark):
+    pages = Pages()
+    pages.add(D1, 1, "recent", 1, body([record(1)], has_next=False))
+    pages = spark.createDataFrame(pages.rows, schemas.CATALOG_PAGES)
+    shaped = P.shape_records(P.with_record_checks(P.reached_records(pages, P.bound_pages(pages))), P.run_id_for("t", "snapshot_date"))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = shaped._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert {key: plan.count(f"$.{key},") for key in P.FIELDS} == dict.fromkeys(P.FIELDS, 1)
+
+
+def test_texts_of_records(spark):
+    texts = {
+        '{"next": {"results": [3]}, "results": [ {"id": 1.50} , null, "a", [1, 2]]}': ['{"id":1.5}', None, "a", "[1,2]"],
+        '{"results": "[{\\"id\\": 7}]"}': ['{"id":7}'],
+        '{"results": [{"id": 1}], "results": [{"id": 2}]}': ['{"id":2}'],
+        '{"results": {"id": 1}}': None,
+        "{}": None,
+    }
+    pages = spark.createDataFrame([(text,) for text in texts], "body string")
+    assert {r[0]: r[1] for r in pages.select("body", P.record_texts(F.col("body"))).collect()} == texts
+
+
 def test_which_numbers_are_readable(spark):
     odd = list(NUMBERS)
     records = [record(i, added=value, rating=value) for i, value in enumerate(odd)] + [record(90, rating="4.25"), record(91, added="4.25")]
